@@ -1,15 +1,17 @@
 """Column expressions for book text: boilerplate stripping, tokenising, terms.
 
-All of them are built-in Spark expressions (regex, higher-order array
-functions), so they run inside whole-stage code generation with no Python
-worker and scale with the number of rows, not with the driver.
+All of them are built-in Spark expressions, evaluated on the executors with
+no Python worker.  The hot paths (stripping, word splitting, term counting)
+use regex positions, ``translate`` and ``explode`` plus row filters, which
+stay inside whole-stage code generation; lambdas over arrays are used only
+where an ordered array is the result itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Lines that open the body of a book file (matched as case-sensitive prefixes).
@@ -50,48 +52,86 @@ def _col(c: Column | str) -> Column:
 def lines(text: Column | str) -> Column:
     """Split text into lines at CRLF, LF or CR; a final line break adds no empty line."""
     text = _col(text)
-    return F.split(F.regexp_replace(text, f"(?:{LINE_BREAK})$", ""), LINE_BREAK, -1)
+    return F.split(drop_final_break(text), LINE_BREAK, -1)
 
 
-def starts_with_any(line: Column, markers: Sequence[str]) -> Column:
-    """True when ``line`` starts with one of ``markers`` (exact, case-sensitive)."""
-    cond = F.lit(False)
-    for marker in markers:
-        cond = cond | line.startswith(marker)
-    return cond
+def drop_final_break(text: Column) -> Column:
+    """Remove one line break at the very end of the text (``\\z``: not before a final terminator)."""
+    return F.regexp_replace(text, f"(?:{LINE_BREAK})\\z", "")
 
 
-def strip_boilerplate(text: Column | str, start_markers: Sequence[str] = START_MARKERS,
-                      end_markers: Sequence[str] = END_MARKERS) -> Column:
-    """Keep the lines after the first start-marker line, up to the next end-marker line.
+def line_start_pattern(markers: Sequence[str]) -> str:
+    """Regex matching, at the start of any line, a line that starts with one of ``markers``.
+
+    A line starts at the beginning of the text or right after CR or LF; the
+    markers are matched literally and case-sensitively.
+    """
+    quoted = "|".join(f"\\Q{m}\\E" for m in markers)
+    return f"(?:^|(?<=[\\r\\n]))(?:{quoted})"
+
+
+def _after_line(text: Column) -> Column:
+    """What follows the first line of ``text`` (after its line break); '' when it is the last line."""
+    return F.regexp_extract(text, f"(?s)^[^\\r\\n]*(?:{LINE_BREAK})(.*)\\z", 1)
+
+
+def _first_match(text: Column, pattern: str) -> Column:
+    """1-based position of the first match of ``pattern``, 0 when none."""
+    return F.regexp_instr(text, F.lit(pattern))
+
+
+_MAX_LENGTH = 2147483647
+
+
+def add_stripped(df: DataFrame, text_col: str, out_col: str = "text",
+                 start_markers: Sequence[str] = START_MARKERS, end_markers: Sequence[str] = END_MARKERS,
+                 flags: bool = False) -> DataFrame:
+    """Add ``out_col``: the lines after the first start-marker line, up to the next end-marker line.
 
     The kept lines are joined with single spaces (empty lines included, so
     spaces can double).  Without a start-marker line the result is ''; without
     a later end-marker line the text runs to the last line.  Null stays null.
+
+    Works by regex positions over the whole text, so it never builds an array
+    of lines.  Each intermediate value is its own column: Catalyst does not
+    merge projections that would repeat an expensive expression, so every
+    regex runs once per row.  With ``flags`` the columns ``has_start_marker``
+    and ``has_end_marker`` (an end-marker line after the start line) are kept.
     """
-    all_lines = lines(text)
-    start = F.array_position(F.transform(all_lines, lambda ln: starts_with_any(ln, start_markers)), True)
-    after = F.slice(all_lines, F.least(start + 1, F.size(all_lines) + 1), F.greatest(F.size(all_lines) - start, F.lit(0)))
-    end = F.array_position(F.transform(after, lambda ln: starts_with_any(ln, end_markers)), True)
-    body = F.when(end == 0, after).otherwise(F.slice(after, 1, F.greatest(end - 1, F.lit(0))))
-    # slice() with length 0 on an empty array is fine; a start index past the end gives [].
-    return F.when(start == 0, F.lit("")).otherwise(F.array_join(body, " "))
-
-
-def first_marker_line(text: Column | str, markers: Sequence[str]) -> Column:
-    """1-based number of the first line starting with one of ``markers``; 0 when none."""
-    return F.array_position(F.transform(lines(text), lambda ln: starts_with_any(ln, markers)), True)
-
-
-def has_end_after_start(text: Column | str, start_markers: Sequence[str] = START_MARKERS,
-                        end_markers: Sequence[str] = END_MARKERS) -> Column:
-    """True when a start-marker line exists and some later line starts with an end marker."""
-    all_lines = lines(text)
-    start = F.array_position(F.transform(all_lines, lambda ln: starts_with_any(ln, start_markers)), True)
-    return (start > 0) & F.exists(
-        F.slice(all_lines, F.least(start + 1, F.size(all_lines) + 1), F.greatest(F.size(all_lines) - start, F.lit(0))),
-        lambda ln: starts_with_any(ln, end_markers),
+    staged = (
+        df.withColumn("_sb_body", drop_final_break(F.col(text_col)))
+        .withColumn("_sb_start", _first_match(F.col("_sb_body"), line_start_pattern(start_markers)))
+        .withColumn("_sb_after", F.when(F.col("_sb_start") > 0,
+                                        _after_line(F.substring("_sb_body", F.col("_sb_start"), F.lit(_MAX_LENGTH)))))
+        .withColumn("_sb_end", _first_match(F.col("_sb_after"), line_start_pattern(end_markers)))
+    )
+    after, end = F.col("_sb_after"), F.col("_sb_end")
+    kept = F.when(end == 0, after).otherwise(drop_final_break(F.substring(after, F.lit(1), end - 1)))
+    result = (
+        F.when(F.col("_sb_body").isNull(), F.lit(None).cast("string"))
+        .when(F.col("_sb_start") == 0, F.lit(""))
+        .otherwise(F.regexp_replace(kept, LINE_BREAK, " "))
     )
+    out = staged.withColumn(out_col, result)
+    if flags:
+        out = out.withColumn("has_start_marker", F.col("_sb_start") > 0).withColumn(
+            "has_end_marker", F.coalesce(F.col("_sb_end") > 0, F.lit(False)))
+    return out.drop("_sb_body", "_sb_start", "_sb_after", "_sb_end")
+
+
+# ASCII upper- and lower-case letters, for lower-casing without touching other characters.
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_LOWER = "abcdefghijklmnopqrstuvwxyz"
+
+
+def ascii_lower(text: Column | str) -> Column:
+    """Lower-case ASCII letters only.
+
+    Words consist of ASCII characters alone, so lower-casing ASCII before
+    splitting gives the same words as splitting first and lower-casing each
+    word, while other characters (separators) stay as they are.
+    """
+    return F.translate(_col(text), _UPPER, _LOWER)
 
 
 def split_words(text: Column | str) -> Column:
@@ -103,30 +143,43 @@ def split_words(text: Column | str) -> Column:
     characters, so accented and non-Latin letters separate words.
     """
     text = _col(text)
-    trimmed = F.regexp_replace(text, f"{NON_WORD}$", "")
-    pieces = F.transform(F.split(trimmed, NON_WORD, -1), lambda w: F.lower(w))
+    trimmed = F.regexp_replace(ascii_lower(text), f"{NON_WORD}\\z", "")
     return (
         F.when(text.isNull(), F.lit(None))
         .when(text == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))
-        .otherwise(pieces)
+        .otherwise(F.split(trimmed, NON_WORD, -1))
     )
 
 
+def is_term(word: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
+    """A word is a term when it is not empty and not a stop word."""
+    return (word != "") & ~word.isin(list(stop_words))
+
+
 def terms(text: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     """Words of ``text`` without stop words and empty pieces, in order with repeats.
 
     Null text gives an empty array, so every document has a term list.
     """
-    words = split_words(text)
-    kept = F.filter(words, lambda w: (w != "") & ~w.isin(list(stop_words)))
+    pieces = F.split(ascii_lower(_col(text)), NON_WORD, -1)
+    kept = F.filter(pieces, lambda w: is_term(w, stop_words))
     return F.coalesce(kept, F.array().cast("array<string>"))
 
 
+def exploded_terms(text: Column | str) -> Column:
+    """Generator of the text's words, to be filtered with ``is_term``: one row per word.
+
+    Exploding and then filtering rows keeps term extraction inside generated
+    code, unlike filtering an array with a lambda.
+    """
+    return F.explode(F.split(ascii_lower(_col(text)), NON_WORD, -1))
+
+
 def normalize_query(query: Column | str) -> Column:
     """Lower-case a query, trim white space and collapse inner runs to one space."""
     query = _col(query)
-    return F.regexp_replace(F.regexp_replace(F.lower(query), r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " ")
+    return F.regexp_replace(F.regexp_replace(F.lower(query), r"(?U)^\s+|\s+\z", ""), r"(?U)\s+", " ")
 
 
 def utf8_length(text: Column | str) -> Column:

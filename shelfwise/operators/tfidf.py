@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import STOP_WORDS, terms
+from shelfwise.functions.text import STOP_WORDS, exploded_terms, is_term, terms
 
 DEFAULT_TOP_K = 500
 
@@ -36,13 +36,24 @@ def doc_terms(docs: DataFrame, key_cols: Sequence[str], text_col: str = "text",
     return docs.select(*key_cols, tokens.alias("terms")).withColumn("n_terms", F.size("terms"))
 
 
-def term_counts(terms_df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
-    """One row per (document, term): key columns, term, n (occurrences), n_terms, tf."""
-    exploded = terms_df.select(*key_cols, F.col("n_terms").cast("bigint").alias("n_terms"),
-                               F.explode("terms").alias("term"))
-    counted = exploded.groupBy(*key_cols, "n_terms", "term").agg(F.count(F.lit(1)).alias("n"))
-    return counted.select(*key_cols, "term", "n", "n_terms",
-                          (F.col("n") / F.col("n_terms")).alias("tf"))
+def term_counts(docs: DataFrame, key_cols: Sequence[str], text_col: str = "text") -> DataFrame:
+    """One row per (document, term) occurring in it: key columns, term, n (occurrences).
+
+    Words are exploded to rows and filtered with column expressions, then
+    counted with a map-side partial aggregation per task.
+    """
+    words = docs.select(*key_cols, exploded_terms(text_col).alias("term")).filter(is_term(F.col("term")))
+    return words.groupBy(*key_cols, "term").agg(F.count(F.lit(1)).alias("n"))
+
+
+def doc_sizes(counts: DataFrame, key_cols: Sequence[str]) -> DataFrame:
+    """Per document with terms: key columns and n_terms (its number of terms, stop words excluded)."""
+    return counts.groupBy(*key_cols).agg(F.sum("n").cast("bigint").alias("n_terms"))
+
+
+def with_tf(rows: DataFrame, sizes: DataFrame, key_cols: Sequence[str]) -> DataFrame:
+    """Add n_terms and tf = n / n_terms to per-(document, term) rows."""
+    return rows.join(sizes, list(key_cols), "inner").withColumn("tf", F.col("n") / F.col("n_terms"))
 
 
 def doc_frequency(counts: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -66,10 +77,16 @@ def idf_table(df_table: DataFrame, n_docs: DataFrame | Column, group_cols: Seque
     return with_n.withColumn("idf", F.log(F.col("n_docs") / (F.lit(1.0) + F.col("df"))))
 
 
-def weigh(counts: DataFrame, idf: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """TF-IDF score for every (document, term): counts joined to IDF on (group, term)."""
-    joined = counts.join(idf.select(*group_cols, "term", "df", "idf"), [*group_cols, "term"], "inner")
-    return joined.withColumn("score", F.col("tf") * F.col("idf"))
+def weigh(counts: DataFrame, idf: DataFrame, sizes: DataFrame, key_cols: Sequence[str],
+          group_cols: Sequence[str] = ()) -> DataFrame:
+    """TF-IDF score for every (document, term).
+
+    Counts meet IDF on (group, term); the result then meets the per-document
+    sizes on the document key, which also leaves it partitioned by document
+    for the top-k window that follows.
+    """
+    joined = counts.join(idf.select(*group_cols, "term", "df", "n_docs", "idf"), [*group_cols, "term"], "inner")
+    return with_tf(joined, sizes, key_cols).withColumn("score", F.col("tf") * F.col("idf"))
 
 
 def top_terms(scored: DataFrame, key_cols: Sequence[str], k: int = DEFAULT_TOP_K) -> DataFrame:
@@ -79,39 +96,32 @@ def top_terms(scored: DataFrame, key_cols: Sequence[str], k: int = DEFAULT_TOP_K
 
 
 def tfidf(docs: DataFrame, key_cols: Sequence[str], group_cols: Sequence[str] = (),
-          text_col: str = "text", k: int | None = DEFAULT_TOP_K) -> DataFrame:
+          text_col: str = "text", k: int | None = DEFAULT_TOP_K,
+          n_docs: DataFrame | Column | None = None) -> DataFrame:
     """TF-IDF of documents, each group of ``group_cols`` being its own corpus.
 
     ``docs`` holds one row per document (null or empty texts included: they
-    count in N but have no terms).  Returns key columns, term, n, n_terms, tf,
-    df, n_docs, idf, score and, when ``k`` is set, rank (cut to the k best).
+    count in N but have no terms).  ``n_docs`` overrides N (a table per group
+    or a scalar).  Returns key columns, term, n, n_terms, tf, df, n_docs, idf,
+    score and, when ``k`` is set, rank (cut to the k best).
     """
-    terms_df = doc_terms(docs, key_cols, text_col)
-    counts = term_counts(terms_df, key_cols)
-    n_docs = corpus_size(docs, group_cols)
+    counts = term_counts(docs, key_cols, text_col)
+    sizes = doc_sizes(counts, key_cols)
+    if n_docs is None:
+        n_docs = corpus_size(docs, group_cols)
     idf = idf_table(doc_frequency(counts, group_cols), n_docs, group_cols)
-    scored = weigh(counts, idf, group_cols)
+    scored = weigh(counts, idf, sizes, key_cols, group_cols)
     return top_terms(scored, key_cols, k) if k else scored
 
 
-def group_term_counts(terms_df: DataFrame, group_col: str) -> DataFrame:
-    """Treat each group as one document: summed term counts and the group's n_terms.
+def tfidf_across_groups(docs: DataFrame, group_col: str = "shelf", text_col: str = "text",
+                        k: int | None = DEFAULT_TOP_K, n_groups: Column | None = None) -> DataFrame:
+    """TF-IDF with each group as one document; N is the number of groups in ``docs``.
 
-    Equivalent to counting the terms of the group's texts joined with spaces
-    (a space never glues two words together), without building that text.
+    A group's terms are its documents' terms concatenated, so its term counts
+    are the documents' counts summed; counting words per group directly gives
+    that without ever building the group's combined text.
     """
-    exploded = terms_df.select(group_col, F.explode("terms").alias("term"))
-    counts = exploded.groupBy(group_col, "term").agg(F.count(F.lit(1)).alias("n"))
-    sizes = terms_df.groupBy(group_col).agg(F.sum("n_terms").cast("bigint").alias("n_terms"))
-    return counts.join(sizes, group_col, "inner").withColumn("tf", F.col("n") / F.col("n_terms"))
-
-
-def tfidf_across_groups(docs: DataFrame, group_col: str = "shelf", text_col: str = "text",
-                        k: int | None = DEFAULT_TOP_K) -> DataFrame:
-    """TF-IDF with each group as one document; N is the number of groups in ``docs``."""
-    terms_df = doc_terms(docs, [group_col], text_col)
-    counts = group_term_counts(terms_df, group_col)
-    n_groups = docs.select(F.count_distinct(group_col)).scalar()
-    idf = idf_table(doc_frequency(counts), n_groups)
-    scored = weigh(counts, idf)
-    return top_terms(scored, [group_col], k) if k else scored
+    if n_groups is None:
+        n_groups = docs.select(F.count_distinct(group_col)).scalar()
+    return tfidf(docs, [group_col], (), text_col, k, n_docs=n_groups)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import strip_boilerplate as strip_text
+from shelfwise.functions.text import add_stripped
 from shelfwise.session import fresh_dir
 from shelfwise.sources import catalog as cat
 from shelfwise.sources.files import attach_texts
@@ -77,4 +77,4 @@ def strip_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct downloaded file with a body, cut to the lines between its markers: file_id, url, text."""
     files = read_table(spark, tables_dir, "book_files").filter(F.col("body").isNotNull())
     distinct = files.select("file_id", "url", "body").dropDuplicates(["file_id"])
-    return distinct.select("file_id", "url", strip_text("body").alias("text"))
+    return add_stripped(distinct, "body", "text").select("file_id", "url", "text")

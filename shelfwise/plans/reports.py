@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import (
-    END_MARKERS,
-    START_MARKERS,
-    first_marker_line,
-    has_end_after_start,
-    terms,
-)
+from shelfwise.functions.text import END_MARKERS, START_MARKERS, add_stripped, terms
 from shelfwise.operators.mirror import candidates, resolve
 from shelfwise.plans.corpus import catalog_read, documents
 from shelfwise.plans.scoring import book_vectors
@@ -42,14 +36,14 @@ def book_files_quality(spark: SparkSession, tables_dir: str,
     """
     files = read_table(spark, tables_dir, "book_files")
     body = F.col("body")
-    flags = files.select(
+    marked = add_stripped(files, "body", "_stripped", start_markers, end_markers, flags=True)
+    flags = marked.select(
         "file_id",
         "url",
         (F.col("http_status").isNull() | (F.col("http_status") != 200) | body.isNull()).alias("failed"),
         F.coalesce(body.contains(REPLACEMENT_CHARACTER), F.lit(False)).alias("replacement_chars"),
-        (body.isNotNull() & (first_marker_line(body, start_markers) == 0)).alias("no_start_marker"),
-        (body.isNotNull() & (first_marker_line(body, start_markers) > 0)
-         & ~has_end_after_start(body, start_markers, end_markers)).alias("no_end_marker"),
+        (body.isNotNull() & ~F.col("has_start_marker")).alias("no_start_marker"),
+        (body.isNotNull() & F.col("has_start_marker") & ~F.col("has_end_marker")).alias("no_end_marker"),
         F.col("charset").isNull().alias("charset_unknown"),
     )
     reasons = ["failed", "replacement_chars", "no_start_marker", "no_end_marker", "charset_unknown"]

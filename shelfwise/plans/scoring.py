@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import split_words as split_words_col
 from shelfwise.operators import tfidf as tf
-from shelfwise.plans.corpus import documents
+from shelfwise.plans.corpus import catalog_read, documents
 
 DOC_KEY = ["shelf", "pos"]
 
@@ -31,26 +31,34 @@ def terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (document, term): n, n_terms and tf = n / n_terms."""
-    counts = tf.term_counts(tf.doc_terms(documents(spark, tables_dir), DOC_KEY), DOC_KEY)
-    return counts.select(*DOC_KEY, "term", "n", "n_terms", "tf")
+    counts = tf.term_counts(documents(spark, tables_dir), DOC_KEY)
+    return tf.with_tf(counts, tf.doc_sizes(counts, DOC_KEY), DOC_KEY).select(*DOC_KEY, "term", "n", "n_terms", "tf")
 
 
 def doc_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of documents of the whole corpus holding each term: term, df."""
-    counts = tf.term_counts(tf.doc_terms(documents(spark, tables_dir), DOC_KEY), DOC_KEY)
-    return tf.doc_frequency(counts)
+    return tf.doc_frequency(tf.term_counts(documents(spark, tables_dir), DOC_KEY))
 
 
 def idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-corpus IDF per term: term, df, n_docs, idf = ln(N / (1 + df))."""
     docs = documents(spark, tables_dir)
-    counts = tf.term_counts(tf.doc_terms(docs, DOC_KEY), DOC_KEY)
+    counts = tf.term_counts(docs, DOC_KEY)
     return tf.idf_table(tf.doc_frequency(counts), tf.corpus_size(docs)).select("term", "df", "n_docs", "idf")
 
 
+def document_count(spark: SparkSession, tables_dir: str, group_cols=()) -> DataFrame | F.Column:
+    """N, counted from the catalog entries (one document per entry) rather than the loaded texts.
+
+    The count is the same, but it does not drag the text-loading joins into
+    the plan a second time.
+    """
+    return tf.corpus_size(catalog_read(spark, tables_dir).select("shelf"), group_cols)
+
+
 def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-corpus TF x IDF for every (document, term), uncut: shelf, pos, term, tf, idf, score."""
-    scored = tf.tfidf(documents(spark, tables_dir), DOC_KEY, (), k=None)
+    scored = tf.tfidf(documents(spark, tables_dir), DOC_KEY, (), k=None, n_docs=document_count(spark, tables_dir))
     return scored.select(*DOC_KEY, "term", "tf", "idf", "score")
 
 
@@ -61,30 +69,35 @@ VECTOR_KEY = ["shelf", "pos", "book_id"]
 
 def tfidf_top_terms(spark: SparkSession, tables_dir: str, k: int = tf.DEFAULT_TOP_K) -> DataFrame:
     """Whole-corpus TF-IDF cut to each document's k best terms: shelf, pos, book_id, term, score, rank."""
-    top = tf.tfidf(documents(spark, tables_dir), VECTOR_KEY, (), k=k)
+    top = tf.tfidf(documents(spark, tables_dir), VECTOR_KEY, (), k=k, n_docs=document_count(spark, tables_dir))
     return top.select(*VECTOR_KEY, "term", "score", F.col("rank").cast("int"))
 
 
-def book_vectors(docs: DataFrame, k: int = tf.DEFAULT_TOP_K) -> DataFrame:
-    """Within-shelf TF-IDF vectors of documents: shelf, pos, book_id, term, score, rank."""
-    top = tf.tfidf(docs, VECTOR_KEY, ["shelf"], k=k)
+def book_vectors(docs: DataFrame, k: int = tf.DEFAULT_TOP_K, n_docs: DataFrame | None = None) -> DataFrame:
+    """Within-shelf TF-IDF vectors of documents: shelf, pos, book_id, term, score, rank.
+
+    ``n_docs`` (shelf, n_docs) may be given when it is cheaper to count
+    elsewhere; by default it is counted from ``docs``.
+    """
+    top = tf.tfidf(docs, VECTOR_KEY, ["shelf"], k=k, n_docs=n_docs)
     return top.select(*VECTOR_KEY, "term", "score", F.col("rank").cast("int"))
 
 
-def shelf_vectors(docs: DataFrame, k: int = tf.DEFAULT_TOP_K) -> DataFrame:
+def shelf_vectors(docs: DataFrame, k: int = tf.DEFAULT_TOP_K, n_shelves: F.Column | None = None) -> DataFrame:
     """Across-shelf TF-IDF vectors (each shelf one document): shelf, term, score, rank."""
-    top = tf.tfidf_across_groups(docs, "shelf", k=k)
+    top = tf.tfidf_across_groups(docs, "shelf", k=k, n_groups=n_shelves)
     return top.select("shelf", "term", "score", F.col("rank").cast("int"))
 
 
 def tfidf_within_groups(spark: SparkSession, tables_dir: str, k: int = tf.DEFAULT_TOP_K) -> DataFrame:
     """TF-IDF with each shelf as its own corpus, cut to each book's k best terms."""
-    return book_vectors(documents(spark, tables_dir), k)
+    return book_vectors(documents(spark, tables_dir), k, document_count(spark, tables_dir, ["shelf"]))
 
 
 def tfidf_across_groups(spark: SparkSession, tables_dir: str, k: int = tf.DEFAULT_TOP_K) -> DataFrame:
     """TF-IDF with each shelf as one document, cut to each shelf's k best terms."""
-    return shelf_vectors(documents(spark, tables_dir), k)
+    n_shelves = catalog_read(spark, tables_dir).select(F.count_distinct("shelf")).scalar()
+    return shelf_vectors(documents(spark, tables_dir), k, n_shelves)
 
 
 def group_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import END_MARKERS, START_MARKERS, strip_boilerplate, utf8_length
+from shelfwise.functions.text import END_MARKERS, START_MARKERS, add_stripped, utf8_length
 
 NOT_DOWNLOADED = "not downloaded"
 
@@ -60,11 +60,12 @@ def attach_texts(entries: DataFrame, files: DataFrame, strip: bool = True,
     (UTF-8 length of the chosen body).  Bodies are stripped once per URL,
     before the join, so an id listed on many shelves is processed once.
     """
-    chosen = latest_good_download(files).select(
-        "url",
-        (strip_boilerplate("body", start_markers, end_markers) if strip else F.col("body")).alias("text"),
-        utf8_length("body").alias("n_bytes"),
-    )
+    latest = latest_good_download(files).withColumn("n_bytes", utf8_length("body"))
+    if strip:
+        latest = add_stripped(latest, "body", "text", start_markers, end_markers)
+    else:
+        latest = latest.withColumn("text", F.col("body"))
+    chosen = latest.select("url", "text", "n_bytes")
     errors = latest_error(files)
     joined = entries.join(chosen, "url", "left").join(errors, "url", "left")
     error = F.when(F.col("text").isNotNull(), F.lit(None).cast("string")).otherwise(

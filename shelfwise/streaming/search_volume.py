@@ -30,7 +30,7 @@ def hourly_volume(log: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame
         "session_id",
         "searched_at",
         F.coalesce(F.col("shelf_url"), F.lit(ALL_SHELVES)).alias("scope"),
-        (F.col("query").isNull() | F.col("query").rlike(r"(?U)^\s*$")).alias("is_blank"),
+        (F.col("query").isNull() | F.col("query").rlike(r"(?U)^\s*\z")).alias("is_blank"),
     )
     deduplicated = events.withWatermark("searched_at", lateness).dropDuplicatesWithinWatermark(["search_id"])
     windows = deduplicated.groupBy(F.window("searched_at", "1 hour"), "scope").agg(

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import END_MARKERS, START_MARKERS, strip_boilerplate
+from shelfwise.functions.text import END_MARKERS, START_MARKERS, add_stripped
 from shelfwise.session import fresh_dir
 from shelfwise.sources.files import good_downloads
 from shelfwise.sources.tables import stream_table, table_files
@@ -38,8 +38,8 @@ def batch_partials(batch: DataFrame, start_markers=START_MARKERS, end_markers=EN
         good.select("url", "file_id", "fetched_at", "body")
         .withColumn("_rn", F.row_number().over(_best_first("url")))
         .filter(F.col("_rn") == 1)
-        .select("url", "file_id", "fetched_at", strip_boilerplate("body", start_markers, end_markers).alias("text"))
     )
+    best = add_stripped(best, "body", "text", start_markers, end_markers).select("url", "file_id", "fetched_at", "text")
     return best.join(counts, "url", "inner")
 
 
