@@ -241,3 +241,22 @@ def apply_per_group(spark: SparkSession, tables_dir: str, n: int = DEFAULT_BINS)
     placed = place_by_bin(attach_bins(docs, bin_assignment(spark, tables_dir, n), "shelf", n), n)
     schema = "shelf string, bin_id int, n_books bigint, n_terms bigint, n_distinct_terms bigint, max_chars bigint"
     return run_per_group(placed, "shelf", _shelf_statistics, schema)
+
+
+# Reference SQL (DuckDB) over views named after the input tables.
+WEIGHT_BY_SIZE_SQL = f"SELECT shelf, n_bytes AS weight FROM ({cat.CATALOG_SHELVES_SQL})"
+WEIGHT_BY_COUNT_SQL = f"SELECT shelf, n_books AS weight FROM ({cat.CATALOG_SHELVES_SQL})"
+WEIGHT_BLENDED_SQL = f"""
+SELECT shelf, n_books, n_bytes,
+       coalesce(CAST(n_books AS DOUBLE) / nullif(max(n_books) OVER (), 0), 0)
+       + coalesce(CAST(n_bytes AS DOUBLE) / nullif(max(n_bytes) OVER (), 0), 0) AS weight
+FROM ({cat.CATALOG_SHELVES_SQL})
+"""
+SHELF_SKEW_REPORT_SQL = f"""
+SELECT count(*) AS n_shelves, CAST(sum(n_books) AS BIGINT) AS n_entries,
+       list_sort(list(n_books))[CAST(ceil(count(*) / 2.0) AS INTEGER)] AS median_books,
+       list_sort(list(n_bytes))[CAST(ceil(count(*) / 2.0) AS INTEGER)] AS median_bytes,
+       max(n_books) AS max_books, max(n_bytes) AS max_bytes, CAST(sum(n_bytes) AS BIGINT) AS total_bytes,
+       max(n_books) / (sum(n_books) / count(*)) AS max_over_mean_books
+FROM ({cat.CATALOG_SHELVES_SQL})
+"""

@@ -78,3 +78,8 @@ def strip_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = read_table(spark, tables_dir, "book_files").filter(F.col("body").isNotNull())
     distinct = files.select("file_id", "url", "body").dropDuplicates(["file_id"])
     return add_stripped(distinct, "body", "text").select("file_id", "url", "text")
+
+
+# Reference SQL (DuckDB) over views named after the input tables.
+CATALOG_READ_SQL = cat.MANIFEST_ENTRIES_SQL
+CATALOG_IDS_READ_SQL = cat.IDS_ENTRIES_SQL

@@ -245,3 +245,39 @@ def catalog_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("n_added", F.lit(0)).cast("bigint").alias("n_added"),
         F.coalesce("n_removed", F.lit(0)).cast("bigint").alias("n_removed"),
     )
+
+
+# Reference SQL (DuckDB) over views named after the input tables.
+LATEST_PAGE_FETCH_SQL = """
+SELECT url, page_id, timezone('UTC', fetched_at) AS fetched_at, html FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM wiki_pages WHERE status = 200 AND html IS NOT NULL
+) WHERE rn = 1
+"""
+CRAWL_STATUS_REPORT_SQL = """
+SELECT url, count(DISTINCT page_id) AS n_fetches,
+       count(DISTINCT CASE WHEN status <> 200 OR html IS NULL THEN page_id END) AS n_failed,
+       arg_max(status, (fetched_at, page_id)) AS last_status,
+       timezone('UTC', max(fetched_at)) AS last_fetched_at,
+       arg_max(status <> 200 OR html IS NULL, (fetched_at, page_id)) AS needs_refetch
+FROM wiki_pages GROUP BY url
+"""
+CANDIDATE_URLS_SQL = f"""
+SELECT book_id, CAST(priority AS INTEGER) AS priority,
+       'http://mirror.example.net/' || CASE WHEN book_id < 10 THEN '0'
+         ELSE array_to_string(string_split(left(CAST(book_id AS VARCHAR), length(CAST(book_id AS VARCHAR)) - 1), ''), '/') END
+       || '/' || CAST(book_id AS VARCHAR) || '/' || CAST(book_id AS VARCHAR) || suffix AS url
+FROM (SELECT DISTINCT book_id FROM ({cat.IDS_ENTRIES_SQL}))
+CROSS JOIN (VALUES (1, '.txt'), (2, '-8.txt'), (3, '-0.txt')) AS s(priority, suffix)
+"""
+RESOLVE_URLS_SQL = f"""
+WITH latest AS (
+  SELECT url, status, n_bytes FROM (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY checked_at DESC, check_id DESC) AS rn FROM mirror_listing
+  ) WHERE rn = 1
+)
+SELECT book_id, priority, url, n_bytes FROM (
+  SELECT c.*, l.n_bytes, row_number() OVER (PARTITION BY c.book_id ORDER BY c.priority) AS rn
+  FROM ({CANDIDATE_URLS_SQL}) c JOIN latest l ON c.url = l.url WHERE l.status = 200
+) WHERE rn = 1
+"""

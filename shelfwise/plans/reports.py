@@ -158,3 +158,25 @@ def book_size_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: i
     )
     return quantiles.select("shelf", "n", F.col("_q")[0].cast("bigint").alias("p50"),
                             F.col("_q")[1].cast("bigint").alias("p90"))
+
+
+# Reference SQL (DuckDB) over views named after the input tables.
+BOOK_TITLE_LOOKUP_SQL = f"""
+SELECT i.book_id, CASE WHEN t.book_id IS NULL THEN '{UNTITLED}' ELSE t.title END AS title, t.book_id IS NOT NULL AS found
+FROM (SELECT DISTINCT book_id FROM ({cat.IDS_ENTRIES_SQL})) i
+LEFT JOIN (SELECT book_id, arg_min(title, (shelf, pos)) AS title FROM ({cat.MANIFEST_ENTRIES_SQL}) GROUP BY book_id) t
+  ON i.book_id = t.book_id
+"""
+CATALOG_PAIRING_REPORT_SQL = f"""
+SELECT e.shelf, e.n_entries, e.n_mismatched, e.first_mismatch_pos, l.n_listed, l.n_listed - e.n_entries AS n_lost
+FROM (SELECT shelf, count(*) AS n_entries, count(*) FILTER (WHERE NOT id_matches_url) AS n_mismatched,
+             CAST(min(pos) FILTER (WHERE NOT id_matches_url) AS INTEGER) AS first_mismatch_pos
+      FROM ({cat.MANIFEST_ENTRIES_SQL}) GROUP BY shelf) e
+LEFT JOIN (SELECT shelf, count(book_id) AS n_listed FROM ({cat.IDS_ENTRIES_SQL}) GROUP BY shelf) l ON e.shelf = l.shelf
+"""
+SEARCHED_SHELF_ENTRIES_SQL = f"""
+SELECT e.shelf, e.pos, e.book_id, s.searches
+FROM ({cat.MANIFEST_ENTRIES_SQL}) e
+JOIN (SELECT shelf_url, count(DISTINCT search_id) AS searches FROM search_log
+      WHERE shelf_url IS NOT NULL GROUP BY shelf_url) s ON e.shelf = s.shelf_url
+"""

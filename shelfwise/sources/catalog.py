@@ -211,3 +211,75 @@ def ids_quarantine(lines: DataFrame) -> DataFrame:
     """Ids-layout lines that do not parse: line_id, source_file, line, reason."""
     bad = _ids_candidates(lines).filter(F.col("reason").isNotNull()).select("line_id", "reason")
     return lines.join(bad, "line_id", "inner").select("line_id", "source_file", "line", "reason")
+
+
+# Reference SQL (DuckDB, RE2 regular expressions) for the catalog readers, over a
+# view named catalog_lines.  Used to cross-check the Spark readers.
+_SQL_STRING = r'"(?:[^"\\]|\\.)*"'
+_SQL_NODE = r'\{(?:[^{}"]|' + _SQL_STRING + r'|\{(?:[^{}"]|' + _SQL_STRING + r')*\})*\}'
+_SQL_ENTRY = (r'\[[\s,]*\[[\s,]*(\d+)[\s,]*(' + _SQL_STRING + '|' + _SQL_NODE + r')[\s,]*\][\s,]*('
+              + _SQL_STRING + r')[\s,]*\]')
+_SQL_MANIFEST_LINE = (r'(?s)^[\s,]*\[[\s,]*(' + _SQL_STRING + r')[\s,]*\{[\s,]*:ebooks[\s,]*\((.*)\)[\s,]*'
+                      r':size[\s,]+(\d+)[\s,]*\}[\s,]*\][\s,]*$')
+_SQL_IDS_LINE = r'(?s)^[\s,]*\[[\s,]*(' + _SQL_STRING + r')[\s,]*\(([\s,0-9]*)\)[\s,]*\][\s,]*$'
+
+
+def _sql_decode(expr: str) -> str:
+    inner = f"regexp_extract({expr}, '(?s)^\"(.*)\"$', 1)"
+    return (f"CASE WHEN {expr} IS NULL OR {expr} = '' THEN NULL ELSE "
+            f"replace(replace(replace(replace({inner}, '\\\\', chr(0)), '\\\"', '\"'), '\\n', chr(10)), chr(0), '\\') END")
+
+
+# Parsed manifest shelves: shelf, line_id, source_file, shelf_bytes, ids, titles, urls (lists).
+MANIFEST_SHELVES_SQL = f"""
+SELECT shelf, line_id, source_file, shelf_bytes, ids, titles, urls FROM (
+  SELECT *, row_number() OVER (PARTITION BY shelf ORDER BY line_id DESC) AS rn FROM (
+    SELECT line_id, source_file,
+           {_sql_decode("p.shelf_raw")} AS shelf,
+           CAST(p.size_raw AS BIGINT) AS shelf_bytes,
+           regexp_extract_all(p.body, '{_SQL_ENTRY}', 1) AS ids,
+           regexp_extract_all(p.body, '{_SQL_ENTRY}', 2) AS titles,
+           regexp_extract_all(p.body, '{_SQL_ENTRY}', 3) AS urls,
+           p.size_raw <> '' AND regexp_full_match(regexp_replace(p.body, '{_SQL_ENTRY}', '', 'g'), '[\\s,]*')
+             AND TRY_CAST(p.size_raw AS BIGINT) IS NOT NULL AS ok
+    FROM (SELECT line_id, source_file,
+                 regexp_extract(line, '{_SQL_MANIFEST_LINE}', ['shelf_raw', 'body', 'size_raw']) AS p
+          FROM catalog_lines WHERE starts_with(source_file, '{MANIFEST_PREFIX}'))
+  ) WHERE ok AND coalesce(list_aggregate(list_transform(ids, lambda x: TRY_CAST(x AS BIGINT) IS NOT NULL), 'bool_and'), true)
+) WHERE rn = 1
+"""
+
+# One row per manifest entry, as catalog_entries.
+MANIFEST_ENTRIES_SQL = f"""
+SELECT shelf, CAST(pos AS INTEGER) AS pos, book_id, title, url, shelf_bytes,
+       coalesce(regexp_extract(url, '([^/]*)/([^/]*)$', 1) = CAST(book_id AS VARCHAR)
+         AND regexp_extract(url, '([^/]*)/([^/]*)$', 2) IN (CAST(book_id AS VARCHAR) || '.txt',
+             CAST(book_id AS VARCHAR) || '-8.txt', CAST(book_id AS VARCHAR) || '-0.txt'), false) AS id_matches_url
+FROM (
+  SELECT shelf, shelf_bytes, i - 1 AS pos, CAST(ids[i] AS BIGINT) AS book_id,
+         CASE WHEN starts_with(titles[i], '"') THEN {_sql_decode("titles[i]")}
+              ELSE {_sql_decode(f"regexp_extract(titles[i], '(?s):content[\\s,]*\\([^\"]*?({_SQL_STRING})', 1)")} END AS title,
+         {_sql_decode("urls[i]")} AS url
+  FROM (SELECT *, unnest(range(1, len(ids) + 1)) AS i FROM ({MANIFEST_SHELVES_SQL}))
+)
+"""
+
+# Parsed manifest shelves with entry counts: shelf, source_file, n_books, n_bytes.
+CATALOG_SHELVES_SQL = f"""
+SELECT shelf, source_file, CAST(len(ids) AS BIGINT) AS n_books, shelf_bytes AS n_bytes FROM ({MANIFEST_SHELVES_SQL})
+"""
+
+# One row per id of a parsed ids-layout line: shelf, pos, book_id.
+IDS_ENTRIES_SQL = f"""
+SELECT shelf, CAST(i - 1 AS INTEGER) AS pos, CAST(ids[i] AS BIGINT) AS book_id FROM (
+  SELECT *, unnest(range(1, len(ids) + 1)) AS i FROM (
+    SELECT shelf, ids, row_number() OVER (PARTITION BY shelf ORDER BY line_id DESC) AS rn FROM (
+      SELECT line_id, {_sql_decode("p.shelf_raw")} AS shelf, p.ok,
+             list_filter(string_split_regex(trim(regexp_replace(p.body, '[\\s,]+', ' ', 'g')), ' '), lambda x: x <> '') AS ids
+      FROM (SELECT line_id, struct_insert(regexp_extract(line, '{_SQL_IDS_LINE}', ['shelf_raw', 'body']),
+                                          ok := regexp_full_match(line, '{_SQL_IDS_LINE}')) AS p
+            FROM catalog_lines WHERE starts_with(source_file, '{IDS_PREFIX}'))
+    ) WHERE ok AND coalesce(list_aggregate(list_transform(ids, lambda x: TRY_CAST(x AS BIGINT) IS NOT NULL), 'bool_and'), true)
+  ) WHERE rn = 1
+)
+"""

@@ -69,3 +69,12 @@ def mirror_status_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
     out_dir = out_dir or fresh_dir(spark, "mirror-status")
     run_mirror_status(spark, table_files(tables_dir, "mirror_listing"), f"{out_dir}/status", f"{out_dir}/checkpoint")
     return merged_status(spark, f"{out_dir}/status")
+
+
+# Reference SQL (DuckDB): the same table computed in one batch over the whole mirror_listing view.
+MIRROR_STATUS_STREAM_SQL = """
+SELECT url, check_id, status, n_bytes, timezone('UTC', checked_at) AS checked_at, n_checks, status = 200 AS available
+FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY checked_at DESC, check_id DESC) AS rn,
+             count(*) OVER (PARTITION BY url) AS n_checks FROM mirror_listing)
+WHERE rn = 1
+"""

@@ -69,3 +69,12 @@ def search_volume_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
     out_dir = out_dir or fresh_dir(spark, "search-volume")
     run_search_volume(spark, table_files(tables_dir, "search_log"), f"{out_dir}/volume", f"{out_dir}/checkpoint")
     return volume_table(spark, f"{out_dir}/volume")
+
+
+# Reference SQL (DuckDB): the same counts computed in one batch over the whole search_log view.
+SEARCH_VOLUME_STREAM_SQL = """
+SELECT date_trunc('hour', timezone('UTC', searched_at)) AS window_start, coalesce(shelf_url, '*') AS scope,
+       count(DISTINCT search_id) AS searches, count(DISTINCT session_id) AS sessions,
+       count(DISTINCT search_id) FILTER (WHERE query IS NULL OR regexp_full_match(query, '\\s*')) AS blank
+FROM search_log GROUP BY ALL
+"""
