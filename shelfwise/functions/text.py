@@ -38,8 +38,10 @@ STOP_WORDS: tuple[str, ...] = (
     "on", "or", "our", "so", "that", "the", "this", "to", "we",
 )
 
-# A run of characters that are not ASCII letters, ASCII digits or '_'.
-NON_WORD = "[^A-Za-z0-9_]+"
+# A run of characters that are not ASCII letters, ASCII digits or '_'.  Java's \W is
+# ASCII-only (no UNICODE_CHARACTER_CLASS flag), so it is exactly [^A-Za-z0-9_], and its
+# predefined class splits several times faster than the spelled-out negated class.
+NON_WORD = r"\W+"
 
 # Any line break: CRLF, LF or CR.
 LINE_BREAK = "\r\n|\n|\r"

@@ -43,7 +43,13 @@ def term_counts(docs: DataFrame, key_cols: Sequence[str], text_col: str = "text"
     counted with a map-side partial aggregation per task.
     """
     words = docs.select(*key_cols, exploded_terms(text_col).alias("term")).filter(is_term(F.col("term")))
-    return words.groupBy(*key_cols, "term").agg(F.count(F.lit(1)).alias("n"))
+    # Rows with a null key can never join back to their document, so they are dropped here, where
+    # every consumer of the counts sees the same filter; the plans of the consumers then stay
+    # identical and Spark computes the counts (and the texts beneath them) once.
+    keyed = words.filter(F.col("term").isNotNull())
+    for c in key_cols:
+        keyed = keyed.filter(F.col(c).isNotNull())
+    return keyed.groupBy(*key_cols, "term").agg(F.count(F.lit(1)).alias("n"))
 
 
 def doc_sizes(counts: DataFrame, key_cols: Sequence[str]) -> DataFrame:
@@ -57,8 +63,13 @@ def with_tf(rows: DataFrame, sizes: DataFrame, key_cols: Sequence[str]) -> DataF
 
 
 def doc_frequency(counts: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Documents holding each term (per group): group columns, term, df."""
-    return counts.groupBy(*group_cols, "term").agg(F.count(F.lit(1)).alias("df"))
+    """Documents holding each term (per group): group columns, term, df.
+
+    Counting rows with ``n > 0`` (all of them) keeps ``n`` referenced, so the
+    term-count aggregate beneath is the same in every consumer and Spark
+    reuses its shuffle instead of recomputing the texts for each one.
+    """
+    return counts.groupBy(*group_cols, "term").agg(F.count(F.when(F.col("n") > 0, True)).alias("df"))
 
 
 def corpus_size(docs: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame | Column:

@@ -67,7 +67,13 @@ def attach_texts(entries: DataFrame, files: DataFrame, strip: bool = True,
         latest = latest.withColumn("text", F.col("body"))
     chosen = latest.select("url", "text", "n_bytes")
     errors = latest_error(files)
-    joined = entries.join(chosen, "url", "left").join(errors, "url", "left")
+    # Entries are spread by url over the full shuffle parallelism: a sort-merge join with the
+    # texts needs exactly this exchange, and when the texts are small enough to broadcast, the
+    # text work after the join (stripping, tokenising) still runs on every core instead of on
+    # the few partitions the catalog happened to be read in.
+    parallelism = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = entries.repartition(parallelism, "url")
+    joined = spread.join(chosen, "url", "left").join(errors, "url", "left")
     error = F.when(F.col("text").isNotNull(), F.lit(None).cast("string")).otherwise(
         F.when(F.col("_has_row"), F.col("last_error")).otherwise(F.lit(NOT_DOWNLOADED))
     )
