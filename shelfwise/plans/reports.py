@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.text import END_MARKERS, START_MARKERS, add_stripped, terms
 from shelfwise.operators.mirror import candidates, resolve
 from shelfwise.plans.corpus import catalog_read, documents
-from shelfwise.plans.scoring import book_vectors
+from shelfwise.plans.scoring import within_shelf_vectors
 from shelfwise.sources import catalog as cat
 from shelfwise.sources.files import good_downloads
 from shelfwise.sources.tables import read_table
@@ -20,7 +20,7 @@ REPLACEMENT_CHARACTER = "\ufffd"
 
 def term_vector_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each book's within-shelf term vector as one term -> score map: shelf, pos, book_id, vector, n_terms."""
-    vectors = book_vectors(documents(spark, tables_dir))
+    vectors = within_shelf_vectors(spark, tables_dir)
     maps = vectors.groupBy("shelf", "pos", "book_id").agg(
         F.map_from_entries(F.collect_list(F.struct("term", "score"))).alias("vector")
     )
@@ -125,7 +125,7 @@ def catalog_pairing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vocabulary_size_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct terms per shelf (HyperLogLog++, relative error ``rsd``), with exact book counts."""
     docs = documents(spark, tables_dir).select("shelf", terms("text").alias("terms"))
-    books = docs.groupBy("shelf").agg(F.count(F.lit(1)).alias("n_books"))
+    books = catalog_read(spark, tables_dir).groupBy("shelf").agg(F.count(F.lit(1)).alias("n_books"))
     estimates = docs.select("shelf", F.explode("terms").alias("term")).groupBy("shelf").agg(
         F.approx_count_distinct("term", rsd).alias("distinct_terms")
     )

@@ -89,15 +89,25 @@ def shelf_vectors(docs: DataFrame, k: int = tf.DEFAULT_TOP_K, n_shelves: F.Colum
     return top.select("shelf", "term", "score", F.col("rank").cast("int"))
 
 
+def within_shelf_vectors(spark: SparkSession, tables_dir: str, k: int = tf.DEFAULT_TOP_K) -> DataFrame:
+    """Book vectors of the corpus, with N per shelf counted from the catalog."""
+    return book_vectors(documents(spark, tables_dir), k, document_count(spark, tables_dir, ["shelf"]))
+
+
+def across_shelf_vectors(spark: SparkSession, tables_dir: str, k: int = tf.DEFAULT_TOP_K) -> DataFrame:
+    """Shelf vectors of the corpus, with the number of shelves counted from the catalog."""
+    n_shelves = catalog_read(spark, tables_dir).select(F.count_distinct("shelf")).scalar()
+    return shelf_vectors(documents(spark, tables_dir), k, n_shelves)
+
+
 def tfidf_within_groups(spark: SparkSession, tables_dir: str, k: int = tf.DEFAULT_TOP_K) -> DataFrame:
     """TF-IDF with each shelf as its own corpus, cut to each book's k best terms."""
-    return book_vectors(documents(spark, tables_dir), k, document_count(spark, tables_dir, ["shelf"]))
+    return within_shelf_vectors(spark, tables_dir, k)
 
 
 def tfidf_across_groups(spark: SparkSession, tables_dir: str, k: int = tf.DEFAULT_TOP_K) -> DataFrame:
     """TF-IDF with each shelf as one document, cut to each shelf's k best terms."""
-    n_shelves = catalog_read(spark, tables_dir).select(F.count_distinct("shelf")).scalar()
-    return shelf_vectors(documents(spark, tables_dir), k, n_shelves)
+    return across_shelf_vectors(spark, tables_dir, k)
 
 
 def group_text(spark: SparkSession, tables_dir: str) -> DataFrame:
