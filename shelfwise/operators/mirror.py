@@ -27,27 +27,19 @@ def candidates(ids: DataFrame, id_col: str = "book_id", root: str = MIRROR_ROOT)
 
 
 def latest_checks(listing: DataFrame) -> DataFrame:
-    """Per URL, its latest check: url, check_id, status, n_bytes, checked_at, n_checks."""
+    """Per URL, its latest check: url, check_id, status, n_bytes, checked_at."""
     order = Window.partitionBy("url").orderBy(F.col("checked_at").desc(), F.col("check_id").desc())
-    latest = (
+    return (
         listing.select("url", "check_id", "status", "n_bytes", "checked_at")
         .withColumn("_rn", F.row_number().over(order))
         .filter(F.col("_rn") == 1)
         .drop("_rn")
     )
-    counts = listing.groupBy("url").agg(F.count(F.lit(1)).alias("n_checks"))
-    return latest.join(counts, "url", "inner")
 
 
 def resolve(cands: DataFrame, listing: DataFrame) -> DataFrame:
     """Per id, the lowest-priority available candidate: book_id, priority, url, n_bytes."""
-    order = Window.partitionBy("url").orderBy(F.col("checked_at").desc(), F.col("check_id").desc())
-    latest = (
-        listing.select("url", "check_id", "status", "n_bytes", "checked_at")
-        .withColumn("_rn", F.row_number().over(order))
-        .filter((F.col("_rn") == 1) & (F.col("status") == 200))
-        .select("url", "n_bytes")
-    )
+    latest = latest_checks(listing).filter(F.col("status") == 200).select("url", "n_bytes")
     available = cands.join(latest, "url", "inner")
     first = Window.partitionBy("book_id").orderBy(F.col("priority").asc())
     return (

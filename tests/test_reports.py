@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 
-import pytest
 
 import brute
 from conftest import as_dicts
