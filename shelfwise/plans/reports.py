@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.text import END_MARKERS, START_MARKERS, add_stripped, terms
 from shelfwise.operators.mirror import candidates, resolve
 from shelfwise.plans.corpus import catalog_read, documents
-from shelfwise.plans.scoring import within_shelf_vectors
+from shelfwise.plans.scoring import across_shelf_vectors, within_shelf_vectors
 from shelfwise.sources import catalog as cat
 from shelfwise.sources.files import good_downloads
 from shelfwise.sources.tables import read_table
@@ -27,6 +27,17 @@ def term_vector_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maps.withColumn("n_terms", F.size("vector").cast("int"))
 
 
+def shelf_vector_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each shelf's across-shelf term vector as one term -> score map: shelf, vector, n_terms.
+
+    The shelf-level counterpart of term_vector_maps, ready to export or to
+    score whole-library searches without recomputing shelf vectors.
+    """
+    vectors = across_shelf_vectors(spark, tables_dir)
+    maps = vectors.groupBy("shelf").agg(F.map_from_entries(F.collect_list(F.struct("term", "score"))).alias("vector"))
+    return maps.withColumn("n_terms", F.size("vector").cast("int"))
+
+
 def book_files_quality(spark: SparkSession, tables_dir: str,
                        start_markers=START_MARKERS, end_markers=END_MARKERS) -> DataFrame:
     """Every problem of every downloaded file, one row per (file_id, reason), for quarantine.

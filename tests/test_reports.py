@@ -214,3 +214,26 @@ def test_bin_contents(spark, data_root):
     assert sum(r["load"] for r in contents.values()) == sum(r["weight"] for r in packed)
     for b, row in contents.items():
         assert row["items"] == [r["shelf"] for r in packed if r["bin_id"] == b]
+
+
+def test_shelf_vector_maps(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    ref = brute.across_groups(brute.documents(tables))
+    got = {r["shelf"]: (dict(r["vector"]), r["n_terms"]) for r in reports.shelf_vector_maps(spark, tables).collect()}
+    assert got.keys() == ref.keys()
+    for shelf, vec in ref.items():
+        assert got[shelf][1] == len(vec)
+        for term, score, _ in vec:
+            assert math.isclose(got[shelf][0][term], score, rel_tol=1e-12, abs_tol=1e-15)
+
+
+def test_catalog_quarantine_on_odd_rows(spark):
+    from shelfwise.sources import catalog as cat
+    # Catalog lines made up for the test: one good line, one truncated, one with a bad id list.
+    lines = spark.createDataFrame([
+        (1, "ebook_manifest/part-00000", '["S" {:ebooks ([[1 "t"] "u"]), :size 3}]'),
+        (2, "ebook_manifest/part-00000", '["S" {:ebooks ([[1 "t"] "u"'),
+        (3, "shelf_ids/part-00000", '["S" (1 x 2)]'),
+    ], "line_id long, source_file string, line string")
+    bad = cat.manifest_quarantine(lines).unionByName(cat.ids_quarantine(lines))
+    assert sorted(r["line_id"] for r in bad.collect()) == [2, 3]
