@@ -52,3 +52,27 @@ def test_words_and_terms(spark):
                                                              terms("t").alias("terms")).collect()}
     for i, t in enumerate(WORD_CASES):
         assert got[i] == (brute.split_words(t), brute.terms(t)), t
+
+
+def test_book_folder_reader(spark, tmp_path):
+    from shelfwise.sources.book_folder import read_book_folder
+    from shelfwise.sources.files import attach_texts
+
+    # Book files made up for the test, laid out like the mirror; one holds invalid UTF-8.
+    root = tmp_path / "mirror"
+    (root / "1" / "17").mkdir(parents=True)
+    (root / "0" / "6").mkdir(parents=True)
+    (root / "1" / "17" / "17.txt").write_text("head\nProduced by X\nbody line\n", encoding="utf-8")
+    (root / "0" / "6" / "6-8.txt").write_bytes(b"Produced by Y\ncaf\xe9 au lait\n")
+    (root / "0" / "6" / "notes.md").write_text("ignored")
+    files = read_book_folder(spark, str(root))
+    got = {r["url"]: r["body"] for r in files.collect()}
+    assert got == {
+        "http://mirror.example.net/1/17/17.txt": "head\nProduced by X\nbody line\n",
+        "http://mirror.example.net/0/6/6-8.txt": "Produced by Y\ncaf\ufffd au lait\n",
+    }
+    entries = spark.createDataFrame([("S", 0, 17, "http://mirror.example.net/1/17/17.txt"),
+                                     ("S", 1, 5, "http://mirror.example.net/0/5/5.txt")],
+                                    "shelf string, pos int, book_id long, url string")
+    texts = {r["pos"]: (r["text"], r["error"]) for r in attach_texts(entries, files).collect()}
+    assert texts == {0: ("body line", None), 1: (None, "not downloaded")}
