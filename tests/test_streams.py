@@ -104,3 +104,17 @@ def test_search_volume_stream_counts_late_rows(spark, data_root, tmp_path):
             blank[key].add(r["search_id"])
     want = {k: (len(v), len(sessions[k]), len(blank[k])) for k, v in searches.items()}
     assert got == want
+
+
+def test_uncommitted_attempts_are_invisible(spark, tmp_path):
+    from shelfwise.streaming.batch_table import read_batches, write_batch
+
+    table = str(tmp_path / "t")
+    rows = spark.createDataFrame([("u", 1)], "url string, n long")
+    write_batch(rows, table, 0)
+    write_batch(rows, table, 0)          # a replayed batch: counted once
+    write_batch(rows.withColumn("n", rows["n"] + 1), table, 1)
+    # An attempt whose files were written but whose commit never happened.
+    rows.write.parquet(f"{table}/batch_id=2/attempt=zzzz")
+    got = sorted((r["batch_id"], r["n"]) for r in read_batches(spark, table, "url string, n long").collect())
+    assert got == [(0, 1), (1, 2)]
