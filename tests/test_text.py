@@ -76,3 +76,32 @@ def test_book_folder_reader(spark, tmp_path):
                                     "shelf string, pos int, book_id long, url string")
     texts = {r["pos"]: (r["text"], r["error"]) for r in attach_texts(entries, files).collect()}
     assert texts == {0: ("body line", None), 1: (None, "not downloaded")}
+
+
+def test_fetch_book_files_keeps_failures(spark):
+    from shelfwise.sources.fetch import fetch_book_files
+    from shelfwise.sources.files import attach_texts
+
+    def fake_opener(url):
+        """A stand-in for an HTTP client, made up for the test: one book, one missing file, one timeout."""
+        if url.endswith("/17/17.txt"):
+            return 200, "utf-8", "Produced by X\nbody\n"
+        if url.endswith("/5/5.txt"):
+            raise TimeoutError("read timed out")
+        return 404, None, None
+
+    entries = spark.createDataFrame([
+        ("S", 0, 17, "http://mirror.example.net/1/17/17.txt"),
+        ("S", 1, 5, "http://mirror.example.net/0/5/5.txt"),
+        ("S", 2, 6, "http://mirror.example.net/0/6/6.txt"),
+        ("T", 0, 17, "http://mirror.example.net/1/17/17.txt"),
+    ], "shelf string, pos int, book_id long, url string")
+    files = fetch_book_files(entries, fake_opener)
+    got = {r["url"]: (r["http_status"], r["body"], r["error"]) for r in files.collect()}
+    assert len(got) == 3
+    assert got["http://mirror.example.net/1/17/17.txt"] == (200, "Produced by X\nbody\n", None)
+    assert got["http://mirror.example.net/0/5/5.txt"] == (None, None, "TimeoutError: read timed out")
+    assert got["http://mirror.example.net/0/6/6.txt"] == (404, None, "http status 404")
+    texts = {(r["shelf"], r["pos"]): (r["text"], r["error"]) for r in attach_texts(entries, files).collect()}
+    assert texts == {("S", 0): ("body", None), ("S", 1): (None, "TimeoutError: read timed out"),
+                     ("S", 2): (None, "http status 404"), ("T", 0): ("body", None)}
