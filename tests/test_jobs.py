@@ -68,8 +68,14 @@ def test_refresh_recomputes_only_changed_shelves(spark, data_root, scratch):
     edited = docs.withColumn(
         "text", F.when((F.col("shelf") == changed_shelf) & (F.col("pos") == 0),
                        F.concat_ws(" ", F.col("text"), F.lit("zanzibar quokka quokka"))).otherwise(F.col("text")))
+    buckets_before = refresh.last_commit(spark, store)["buckets"]
     second = refresh.refresh_book_vectors(spark, edited, store)
     assert _rows(second, VEC) == _rows(scoring.book_vectors(edited), VEC)
+    buckets_after = refresh.last_commit(spark, store)["buckets"]
+    moved = {b for b in buckets_after if buckets_after[b] != buckets_before.get(b)}
+    touched = docs.select(refresh.shelf_bucket(refresh.DEFAULT_BUCKETS).alias("b")).filter(
+        F.col("shelf") == changed_shelf).distinct().collect()
+    assert moved == {r["b"] for r in touched}
     before = {r for r in _rows(first, VEC) if r[0] != changed_shelf}
     after = {r for r in _rows(second, VEC) if r[0] != changed_shelf}
     assert before == after
