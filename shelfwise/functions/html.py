@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 COMMENT = r"(?s)<!--.*?-->"
 SCRIPT = r"(?is)<script\b[^>]*>.*?</script\s*>"
 # An anchor: '<a' followed by white space or '>', its attributes, and its content up to the next </a>.
-ANCHOR = r"""(?is)<a(?=[\s>])((?:[^>"']|"[^"]*"|'[^']*')*)>(.*?)</a>"""
+# The attribute part is possessive, so a malformed tag cannot trigger deep backtracking.
+ANCHOR = r"""(?is)<a(?=[\s>])((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>(.*?)</a>"""
 # Entities decoded in attribute values and labels, in decoding order ('&amp;' last).
 ENTITIES: tuple[tuple[str, str], ...] = (
     ("&lt;", "<"),
