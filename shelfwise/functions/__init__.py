@@ -1,0 +1 @@
+"""Column expressions evaluated on the executors: text, HTML links and mirror URLs."""
