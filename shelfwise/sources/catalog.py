@@ -76,7 +76,7 @@ def id_matches_url(book_id: Column, url: Column) -> Column:
 
 
 def _manifest_candidates(lines: DataFrame) -> DataFrame:
-    """Every manifest-layout line with its header split out and a parse verdict."""
+    """Every manifest-layout line with its header split out and the reason it fails to parse, if any."""
     manifest = lines.filter(F.col("source_file").startswith(MANIFEST_PREFIX))
     split = manifest.select(
         "line_id",

@@ -1,4 +1,4 @@
-"""Plain-Python reference computations, written independently of the Spark code.
+"""Plain-Python brute-force computations, written independently of the Spark code.
 
 They read the same Parquet tables with pyarrow and follow the written rules
 step by step (a hand-written parser for the catalog notation, line lists for

@@ -13,7 +13,7 @@ SETS = ["sf0.001", "sf0.01", "sf0.1", "odd"]
 
 
 @pytest.mark.parametrize("name", SETS)
-def test_catalog_read_matches_reference_parser(spark, data_root, name):
+def test_catalog_read_matches_brute_force_parser(spark, data_root, name):
     tables = f"{data_root}/{name}"
     got = as_dicts(corpus.catalog_read(spark, tables), sort_by=["shelf", "pos"])
     want = sorted(brute.catalog_entries(tables), key=lambda r: (r["shelf"], r["pos"]))
@@ -21,7 +21,7 @@ def test_catalog_read_matches_reference_parser(spark, data_root, name):
 
 
 @pytest.mark.parametrize("name", SETS)
-def test_catalog_ids_read_matches_reference_parser(spark, data_root, name):
+def test_catalog_ids_read_matches_brute_force_parser(spark, data_root, name):
     tables = f"{data_root}/{name}"
     got = as_dicts(corpus.catalog_ids_read(spark, tables), sort_by=["shelf", "pos"])
     want = sorted(brute.catalog_ids(tables), key=lambda r: (r["shelf"], r["pos"]))
@@ -59,7 +59,7 @@ def test_odd_lines(spark, tmp_path):
     assert [(r["shelf"], r["pos"], r["book_id"]) for r in ids] == [("S1", 0, 7), ("S1", 1, 17), ("S1", 2, 7)]
 
 
-def test_titles_decode_like_reference(spark):
+def test_titles_decode_like_brute_force(spark):
     lines = spark.createDataFrame(ODD_LINES[:1], "line_id long, source_file string, line string")
     got = [r["title"] for r in as_dicts(cat.catalog_entries(lines), sort_by=["pos"])]
     want = [t for _, t, _ in brute.parse_manifest(ODD_LINES[0][2])[2]]

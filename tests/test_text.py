@@ -34,7 +34,7 @@ def test_strip_cases(spark):
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
-def test_strip_matches_reference_on_book_files(spark, data_root, name):
+def test_strip_matches_brute_force_on_book_files(spark, data_root, name):
     files = read_table(spark, f"{data_root}/{name}", "book_files").filter("body is not null")
     rows = add_stripped(files, "body").select("body", "text").collect()
     assert rows

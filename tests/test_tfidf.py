@@ -52,7 +52,7 @@ def _close(a: dict, b: dict) -> None:
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
-def test_within_groups_matches_reference(spark, data_root, name):
+def test_within_groups_matches_brute_force(spark, data_root, name):
     tables = f"{data_root}/{name}"
     got = {(r["shelf"], r["pos"], r["book_id"], r["term"]): (r["score"], r["rank"])
            for r in scoring.tfidf_within_groups(spark, tables).collect()}
@@ -62,7 +62,7 @@ def test_within_groups_matches_reference(spark, data_root, name):
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
-def test_across_groups_matches_reference(spark, data_root, name):
+def test_across_groups_matches_brute_force(spark, data_root, name):
     tables = f"{data_root}/{name}"
     got = {(r["shelf"], r["term"]): (r["score"], r["rank"]) for r in scoring.tfidf_across_groups(spark, tables).collect()}
     ref = brute.across_groups(brute.documents(tables))
@@ -70,7 +70,7 @@ def test_across_groups_matches_reference(spark, data_root, name):
     _close(got, want)
 
 
-def test_documents_match_reference(spark, data_root):
+def test_documents_match_brute_force(spark, data_root):
     tables = f"{data_root}/odd"
     got = as_dicts(corpus.documents(spark, tables), sort_by=["shelf", "pos"])
     want = sorted(brute.documents(tables), key=lambda r: (r["shelf"], r["pos"]))
