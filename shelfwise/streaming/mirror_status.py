@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.session import fresh_dir
 from shelfwise.sources.tables import stream_table, table_files
-from shelfwise.streaming.batch_table import read_batches, write_batch
+from shelfwise.streaming.batch_table import last_committed_batch, read_batches, write_batch, write_snapshot
 
 PARTIAL_SCHEMA = "url string, check_id bigint, status int, n_bytes bigint, checked_at timestamp, n_checks bigint"
 
@@ -35,9 +35,9 @@ def batch_partials(batch: DataFrame) -> DataFrame:
     return latest.join(counts, "url", "inner")
 
 
-def merged_status(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The status table: per URL, the latest check over all batches and the total number of checks."""
-    partials = read_batches(spark, table_dir, PARTIAL_SCHEMA)
+def merged_status(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
+    """The status table: per URL, the latest check over all batches (up to ``upto``) and the number of checks."""
+    partials = read_batches(spark, table_dir, PARTIAL_SCHEMA, upto)
     totals = partials.groupBy("url").agg(F.sum("n_checks").cast("bigint").alias("n_checks"))
     latest = (
         partials.withColumn("_rn", F.row_number().over(_latest_first()))
@@ -71,6 +71,14 @@ def mirror_status_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
     return merged_status(spark, f"{out_dir}/status")
 
 
+
+def compact(spark: SparkSession, table_dir: str) -> None:
+    """Fold every committed batch into one snapshot so later reads skip the old partials."""
+    upto = last_committed_batch(spark, table_dir)
+    if upto is not None:
+        write_snapshot(merged_status(spark, table_dir, upto).drop("available"), table_dir, upto)
+
+
 # Reference SQL (DuckDB): the same table computed in one batch over the whole mirror_listing view.
 MIRROR_STATUS_STREAM_SQL = """
 SELECT url, check_id, status, n_bytes, timezone('UTC', checked_at) AS checked_at, n_checks, status = 200 AS available

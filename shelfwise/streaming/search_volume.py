@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from shelfwise.session import fresh_dir
 from shelfwise.sources.tables import stream_table, table_files
-from shelfwise.streaming.batch_table import latest_per_key, read_batches, write_batch
+from shelfwise.streaming.batch_table import (
+    last_committed_batch,
+    latest_per_key,
+    read_batches,
+    write_batch,
+    write_snapshot,
+)
 
 ALL_SHELVES = "*"
 DEFAULT_LATENESS = "30 days"
@@ -59,9 +65,16 @@ def run_search_volume(spark: SparkSession, source_dir: str, table_dir: str, chec
     query.awaitTermination()
 
 
-def volume_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current counts per (window_start, scope): the latest update of each window."""
-    return latest_per_key(read_batches(spark, table_dir, OUTPUT_SCHEMA), ["window_start", "scope"])
+def volume_table(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
+    """Current counts per (window_start, scope): the latest update of each window (up to batch ``upto``)."""
+    return latest_per_key(read_batches(spark, table_dir, OUTPUT_SCHEMA, upto), ["window_start", "scope"])
+
+
+def compact(spark: SparkSession, table_dir: str) -> None:
+    """Fold every committed batch into one snapshot so later reads skip the old updates."""
+    upto = last_committed_batch(spark, table_dir)
+    if upto is not None:
+        write_snapshot(volume_table(spark, table_dir, upto), table_dir, upto)
 
 
 def search_volume_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

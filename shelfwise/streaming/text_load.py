@@ -21,7 +21,7 @@ from shelfwise.functions.text import END_MARKERS, START_MARKERS, add_stripped
 from shelfwise.session import fresh_dir
 from shelfwise.sources.files import good_downloads
 from shelfwise.sources.tables import stream_table, table_files
-from shelfwise.streaming.batch_table import read_batches, write_batch
+from shelfwise.streaming.batch_table import last_committed_batch, read_batches, write_batch, write_snapshot
 
 PARTIAL_SCHEMA = "url string, file_id bigint, fetched_at timestamp, text string, n_good bigint"
 
@@ -43,9 +43,9 @@ def batch_partials(batch: DataFrame, start_markers=START_MARKERS, end_markers=EN
     return best.join(counts, "url", "inner")
 
 
-def merged_texts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The text table: per URL, the best download over all batches and the total of good rows."""
-    partials = read_batches(spark, table_dir, PARTIAL_SCHEMA)
+def merged_texts(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
+    """The text table: per URL, the best download over all batches (up to ``upto``) and the total of good rows."""
+    partials = read_batches(spark, table_dir, PARTIAL_SCHEMA, upto)
     totals = partials.groupBy("url").agg(F.sum("n_good").alias("n_good"))
     best = (
         partials.withColumn("_rn", F.row_number().over(_best_first("url")))
@@ -78,3 +78,10 @@ def text_load_stream(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out_dir = out_dir or fresh_dir(spark, "text-load")
     run_text_load(spark, table_files(tables_dir, "book_files"), f"{out_dir}/texts", f"{out_dir}/checkpoint")
     return merged_texts(spark, f"{out_dir}/texts")
+
+
+def compact(spark: SparkSession, table_dir: str) -> None:
+    """Fold every committed batch into one snapshot so later reads skip the old partials."""
+    upto = last_committed_batch(spark, table_dir)
+    if upto is not None:
+        write_snapshot(merged_texts(spark, table_dir, upto), table_dir, upto)

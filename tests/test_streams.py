@@ -118,3 +118,27 @@ def test_uncommitted_attempts_are_invisible(spark, tmp_path):
     rows.write.parquet(f"{table}/batch_id=2/attempt=zzzz")
     got = sorted((r["batch_id"], r["n"]) for r in read_batches(spark, table, "url string, n long").collect())
     assert got == [(0, 1), (1, 2)]
+
+
+def test_compaction_keeps_results(spark, data_root, tmp_path):
+    from shelfwise.streaming import mirror_status as ms
+
+    tables = f"{data_root}/sf0.01"
+    table = pq.read_table(f"{tables}/mirror_listing.parquet")
+    staged = tmp_path / "staged"
+    staged.mkdir()
+    paths = _split_into_files(table.to_pylist(), table.schema, str(staged), 6, seed=3)
+    source, out, ckpt = str(tmp_path / "src"), str(tmp_path / "status"), str(tmp_path / "ckpt")
+    _stage(paths, source, 3)
+    ms.run_mirror_status(spark, source, out, ckpt, max_files_per_batch=1)
+    before = sorted(tuple(r) for r in ms.merged_status(spark, out).collect())
+    ms.compact(spark, out)
+    assert sorted(tuple(r) for r in ms.merged_status(spark, out).collect()) == before
+    _stage(paths, source, 6)
+    ms.run_mirror_status(spark, source, out, ckpt, max_files_per_batch=1)
+    ms.compact(spark, out)
+    _stage(paths, source, 6)
+    got = sorted(tuple(r) for r in ms.merged_status(spark, out).collect())
+    fresh_out, fresh_ckpt = str(tmp_path / "status2"), str(tmp_path / "ckpt2")
+    ms.run_mirror_status(spark, source, fresh_out, fresh_ckpt, max_files_per_batch=2)
+    assert got == sorted(tuple(r) for r in ms.merged_status(spark, fresh_out).collect())
