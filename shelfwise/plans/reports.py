@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import END_MARKERS, START_MARKERS, add_stripped, terms
+from shelfwise.functions.text import END_MARKERS, START_MARKERS, add_stripped, exploded_terms, is_term
+from shelfwise.operators import tfidf as tf
 from shelfwise.operators.mirror import candidates, resolve
 from shelfwise.plans.corpus import catalog_read, documents
 from shelfwise.plans.scoring import across_shelf_vectors, within_shelf_vectors
@@ -104,17 +105,25 @@ def searched_shelf_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole-corpus totals: shelves, entries, distinct books, loaded texts, terms and vocabulary."""
-    docs = documents(spark, tables_dir).select("shelf", "book_id", "text", terms("text").alias("terms"))
-    totals = docs.agg(
+    """Whole-corpus totals: shelves, entries, distinct books, loaded texts, terms and vocabulary.
+
+    Entry totals come from the catalog alone; loaded texts are counted on
+    the download size (no stripping needed); term totals come from the
+    per-(document, term) counts, so the texts are tokenised once.
+    """
+    entries = catalog_read(spark, tables_dir)
+    docs = documents(spark, tables_dir)
+    counts = tf.term_counts(docs, ["shelf", "pos"])
+    loaded = docs.select(F.count("n_bytes")).scalar()
+    n_terms = counts.select(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")).scalar()
+    vocabulary = counts.select(F.count_distinct("term")).scalar()
+    totals = entries.agg(
         F.count_distinct("shelf").alias("n_shelves"),
         F.count(F.lit(1)).alias("n_entries"),
         F.count_distinct("book_id").alias("n_distinct_books"),
-        F.count("text").alias("n_with_text"),
-        F.coalesce(F.sum(F.size("terms")), F.lit(0)).cast("bigint").alias("n_terms"),
     )
-    vocabulary = docs.select(F.explode("terms").alias("term")).agg(F.count_distinct("term").alias("n_distinct_terms"))
-    return totals.withColumn("n_distinct_terms", vocabulary.scalar())
+    return totals.select("n_shelves", "n_entries", "n_distinct_books", loaded.alias("n_with_text"),
+                         n_terms.alias("n_terms"), vocabulary.alias("n_distinct_terms"))
 
 
 def catalog_pairing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,9 +144,9 @@ def catalog_pairing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vocabulary_size_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct terms per shelf (HyperLogLog++, relative error ``rsd``), with exact book counts."""
-    docs = documents(spark, tables_dir).select("shelf", terms("text").alias("terms"))
+    words = documents(spark, tables_dir).select("shelf", exploded_terms("text").alias("term"))
     books = catalog_read(spark, tables_dir).groupBy("shelf").agg(F.count(F.lit(1)).alias("n_books"))
-    estimates = docs.select("shelf", F.explode("terms").alias("term")).groupBy("shelf").agg(
+    estimates = words.filter(is_term(F.col("term"))).groupBy("shelf").agg(
         F.approx_count_distinct("term", rsd).alias("distinct_terms")
     )
     return books.join(estimates, "shelf", "left").select(
@@ -154,9 +163,9 @@ def term_doc_frequency_approx(spark: SparkSession, tables_dir: str, support: flo
     are kept.  The threshold sits between the 0.5% and 1% bounds, so every
     term at 1% or above is reported and none below 0.5%.
     """
-    docs = documents(spark, tables_dir).select("shelf", "pos", F.array_distinct(terms("text")).alias("terms"))
-    n_docs = docs.select(F.count(F.lit(1))).scalar()
-    df = docs.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df_est"))
+    counts = tf.term_counts(documents(spark, tables_dir), ["shelf", "pos"])
+    n_docs = catalog_read(spark, tables_dir).select(F.count(F.lit(1))).scalar()
+    df = tf.doc_frequency(counts).withColumnRenamed("df", "df_est")
     return df.filter(F.col("df_est") >= F.lit(support) * n_docs)
 
 
