@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 import brute
 from conftest import as_dicts
@@ -117,3 +119,31 @@ def test_weights(spark, data_root):
         k: v["n_bytes"] for k, v in shelves.items()}
     assert {r["shelf"]: r["weight"] for r in balance.weight_by_count(spark, tables).collect()} == {
         k: v["n_books"] for k, v in shelves.items()}
+
+
+weights_lists = st.lists(st.integers(min_value=0, max_value=1000), min_size=1, max_size=80)
+
+
+@settings(max_examples=300, deadline=None)
+@given(weights_lists, st.one_of(st.none(), st.integers(min_value=1, max_value=1500)))
+def test_first_fit_properties(weights, capacity):
+    bins = pack_items(weights, capacity)
+    cap = weights[0] if capacity is None else capacity
+    assert len(bins) == len(weights)
+    loads, members = {}, {}
+    for w, b in zip(weights, bins):
+        loads[b] = loads.get(b, 0) + w
+        members[b] = members.get(b, 0) + 1
+    # A bin exceeds capacity only when it holds a single item.
+    assert all(loads[b] <= cap or members[b] == 1 for b in loads)
+    assert sum(loads.values()) == sum(weights)
+    assert bins == brute.pack(weights, capacity)
+
+
+@settings(max_examples=300, deadline=None)
+@given(weights_lists, st.integers(min_value=1, max_value=20))
+def test_n_bins_properties(weights, n):
+    bins = pack_items(weights, None, n)
+    assert len(bins) == len(weights)
+    assert max(bins) < n
+    assert bins == brute.pack(weights, None, n)
