@@ -115,13 +115,19 @@ def pack(items: DataFrame, key_col: str = "key", weight_col: str = "weight", sco
          order: Sequence[Column] | None = None, capacity=None, max_bins: int | None = None) -> DataFrame:
     """Pack the items of each scope into bins.
 
-    ``items`` holds one row per (scope, key) with a non-negative, non-null
-    weight.  ``order`` is the packing order within a scope (default weight
-    descending, then key ascending).  Returns scope, key, weight, seq (0-based
-    place in the order) and bin_id (int).  Without ``scope_col`` all items
-    form one scope ("").
+    ``items`` holds (scope, key) rows with non-negative, non-null weights.
+    ``order`` is the packing order within a scope (default weight
+    descending, then key ascending); with the default order, repeated keys
+    are first combined into one item whose weight is their sum.  Returns
+    scope, key, weight, seq (0-based place in the order) and bin_id (int).
+    Without ``scope_col`` all items form one scope ("").
     """
     scope = F.col(scope_col).cast("string") if scope_col else F.lit("")
+    if not order:
+        keyed = items.select(scope.alias("_scope_key"), F.col(key_col).alias(key_col), F.col(weight_col).alias(weight_col))
+        summed = keyed.groupBy("_scope_key", key_col).agg(F.sum(weight_col).alias(weight_col))
+        items = summed.withColumn(weight_col, F.col(weight_col).cast(items.schema[weight_col].dataType))
+        scope = F.col("_scope_key")
     order = list(order) if order else [F.col(weight_col).desc(), F.col(key_col).asc()]
     weight_type = items.schema[weight_col].dataType.simpleString()
     integral = weight_type in ("bigint", "int", "smallint", "tinyint")

@@ -147,3 +147,10 @@ def test_n_bins_properties(weights, n):
     assert len(bins) == len(weights)
     assert max(bins) < n
     assert bins == brute.pack(weights, None, n)
+
+
+def test_repeated_keys_are_combined(spark):
+    items = spark.createDataFrame([("a", 5), ("b", 4), ("a", 3), ("c", 9)], "key string, weight long")
+    got = {r["key"]: (r["weight"], r["bin_id"], r["seq"]) for r in pack(items, max_bins=2).collect()}
+    # Items in order: c 9, a 8 (5 + 3), b 4; capacity 9.
+    assert got == {"c": (9, 0, 0), "a": (8, 1, 1), "b": (4, 1, 2)}
