@@ -51,3 +51,21 @@ def test_skewed_shelf(spark):
     for key in want:
         assert math.isclose(got[key][0], want[key][0], rel_tol=1e-12, abs_tol=1e-15)
         assert got[key][1] == want[key][1]
+
+
+def test_dense_ordinals_across_many_partitions(spark):
+    from shelfwise.operators.ordinal import with_ordinal, with_surrogate_key
+
+    rng = random.Random(11)
+    names = [f"shelf-{rng.randint(0, 10**9):010d}" for _ in range(3000)]
+    df = spark.createDataFrame([(n,) for n in names], "shelf string").repartition(37)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "23")
+    try:
+        got = {r["shelf"]: r["ordinal"] for r in with_ordinal(df, ["shelf"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert got == {name: i for i, name in enumerate(sorted(set(names)))} or got == {
+        name: i for i, name in enumerate(sorted(names))}
+    ids = with_surrogate_key(df, ["shelf"], "sid").collect()
+    assert len({r["sid"] for r in ids}) == len(set(names)) == len(ids)
