@@ -1,12 +1,20 @@
 """Streaming search volume: hourly counts per shelf scope by event time, late rows included.
 
 The search log arrives in the order the server wrote it (logged_at), while
-counts belong to the hour of searched_at.  The stream keeps its state in the
-checkpoint: retries are dropped by search_id within the watermark, and each
-(hour, scope) window is an aggregation that late rows update.  The watermark
-delay bounds how late a row may arrive and still be counted; it defaults to
-30 days, beyond the lateness the log shows.  Updated windows are appended
-to a table keyed by (window_start, scope), whose latest row per key wins.
+counts belong to the hour of searched_at.  Two streaming passes over the
+same source keep their state in their checkpoints:
+
+* searches: retries are dropped by search_id within the watermark, then
+  each (hour, scope) window counts its searches and blank searches;
+* sessions: repeated (hour, scope, session) rows are dropped within the
+  watermark, then each window counts what is left.
+
+Neither keeps a growing set of ids inside an aggregate; the only per-id
+state is the deduplication state, which the watermark evicts.  The
+watermark delay bounds how late a row may arrive and still be counted; it
+defaults to 30 days, beyond the lateness the log shows.  Each pass appends
+its updated windows to a table keyed by (window_start, scope), whose latest
+row per key wins; reading joins the two tables on that key.
 """
 
 from __future__ import annotations
@@ -26,37 +34,45 @@ from shelfwise.streaming.batch_table import (
 
 ALL_SHELVES = "*"
 DEFAULT_LATENESS = "30 days"
-OUTPUT_SCHEMA = "window_start timestamp, scope string, searches bigint, sessions bigint, blank bigint"
+SEARCHES_SCHEMA = "window_start timestamp, scope string, searches bigint, blank bigint"
+SESSIONS_SCHEMA = "window_start timestamp, scope string, sessions bigint"
 
 
-def hourly_volume(log: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Hourly distinct searches, sessions and blank searches per scope, as a streaming aggregation."""
-    events = log.select(
+def _events(log: DataFrame) -> DataFrame:
+    return log.select(
         "search_id",
         "session_id",
         "searched_at",
         F.coalesce(F.col("shelf_url"), F.lit(ALL_SHELVES)).alias("scope"),
+        F.date_trunc("hour", F.col("searched_at")).alias("hour"),
         (F.col("query").isNull() | F.col("query").rlike(r"(?U)^\s*\z")).alias("is_blank"),
     )
-    deduplicated = events.withWatermark("searched_at", lateness).dropDuplicatesWithinWatermark(["search_id"])
-    windows = deduplicated.groupBy(F.window("searched_at", "1 hour"), "scope").agg(
+
+
+def hourly_searches(log: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Hourly distinct searches and blank searches per scope, as a streaming aggregation."""
+    distinct = _events(log).withWatermark("searched_at", lateness).dropDuplicatesWithinWatermark(["search_id"])
+    windows = distinct.groupBy(F.window("searched_at", "1 hour"), "scope").agg(
         F.count(F.lit(1)).alias("searches"),
-        F.size(F.collect_set("session_id")).cast("bigint").alias("sessions"),
         F.count(F.when(F.col("is_blank"), 1)).alias("blank"),
     )
-    return windows.select(F.col("window.start").alias("window_start"), "scope", "searches", "sessions", "blank")
+    return windows.select(F.col("window.start").alias("window_start"), "scope", "searches", "blank")
 
 
-def run_search_volume(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                      lateness: str = DEFAULT_LATENESS, max_files_per_batch: int | None = None) -> None:
-    """Process every file now in ``source_dir``, updating the windows it reaches, then stop (resumable)."""
-    volume = hourly_volume(stream_table(spark, source_dir, "search_log", max_files_per_batch), lateness)
+def hourly_sessions(log: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Hourly distinct sessions per scope, as a streaming aggregation."""
+    distinct = _events(log).withWatermark("searched_at", lateness).dropDuplicatesWithinWatermark(
+        ["hour", "scope", "session_id"])
+    windows = distinct.groupBy(F.window("searched_at", "1 hour"), "scope").agg(F.count(F.lit(1)).alias("sessions"))
+    return windows.select(F.col("window.start").alias("window_start"), "scope", "sessions")
 
+
+def _run(windows: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, table_dir, batch_id)
 
     query = (
-        volume.writeStream.outputMode("update")
+        windows.writeStream.outputMode("update")
         .foreachBatch(upsert)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
@@ -65,16 +81,36 @@ def run_search_volume(spark: SparkSession, source_dir: str, table_dir: str, chec
     query.awaitTermination()
 
 
-def volume_table(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
-    """Current counts per (window_start, scope): the latest update of each window (up to batch ``upto``)."""
-    return latest_per_key(read_batches(spark, table_dir, OUTPUT_SCHEMA, upto), ["window_start", "scope"])
+def run_search_volume(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
+                      lateness: str = DEFAULT_LATENESS, max_files_per_batch: int | None = None) -> None:
+    """Process every file now in ``source_dir``, updating the windows it reaches, then stop (resumable)."""
+    _run(hourly_searches(stream_table(spark, source_dir, "search_log", max_files_per_batch), lateness),
+         f"{table_dir}/searches", f"{checkpoint_dir}/searches")
+    _run(hourly_sessions(stream_table(spark, source_dir, "search_log", max_files_per_batch), lateness),
+         f"{table_dir}/sessions", f"{checkpoint_dir}/sessions")
+
+
+def volume_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Current counts per (window_start, scope): searches, sessions and blank searches."""
+    keys = ["window_start", "scope"]
+    searches = latest_per_key(read_batches(spark, f"{table_dir}/searches", SEARCHES_SCHEMA), keys)
+    sessions = latest_per_key(read_batches(spark, f"{table_dir}/sessions", SESSIONS_SCHEMA), keys)
+    return searches.join(sessions, keys, "full").select(
+        *keys,
+        F.coalesce("searches", F.lit(0)).alias("searches"),
+        F.coalesce("sessions", F.lit(0)).alias("sessions"),
+        F.coalesce("blank", F.lit(0)).alias("blank"),
+    )
 
 
 def compact(spark: SparkSession, table_dir: str) -> None:
-    """Fold every committed batch into one snapshot so later reads skip the old updates."""
-    upto = last_committed_batch(spark, table_dir)
-    if upto is not None:
-        write_snapshot(volume_table(spark, table_dir, upto), table_dir, upto)
+    """Fold every committed batch of both tables into snapshots so later reads skip old updates."""
+    keys = ["window_start", "scope"]
+    for part, schema in (("searches", SEARCHES_SCHEMA), ("sessions", SESSIONS_SCHEMA)):
+        folder = f"{table_dir}/{part}"
+        upto = last_committed_batch(spark, folder)
+        if upto is not None:
+            write_snapshot(latest_per_key(read_batches(spark, folder, schema, upto), keys), folder, upto)
 
 
 def search_volume_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -95,6 +95,9 @@ def test_search_volume_stream_counts_late_rows(spark, data_root, tmp_path):
     search_volume.run_search_volume(spark, source, out, ckpt, max_files_per_batch=1)
     got = {(r["window_start"], r["scope"]): (r["searches"], r["sessions"], r["blank"])
            for r in search_volume.volume_table(spark, out).collect()}
+    search_volume.compact(spark, out)
+    assert got == {(r["window_start"], r["scope"]): (r["searches"], r["sessions"], r["blank"])
+                   for r in search_volume.volume_table(spark, out).collect()}
     searches, sessions, blank = defaultdict(set), defaultdict(set), defaultdict(set)
     for r in rows:
         key = (r["searched_at"].replace(minute=0, second=0, microsecond=0, tzinfo=None), r["shelf_url"] or "*")
