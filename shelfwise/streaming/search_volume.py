@@ -67,27 +67,34 @@ def hourly_sessions(log: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFra
     return windows.select(F.col("window.start").alias("window_start"), "scope", "sessions")
 
 
-def _run(windows: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
+def _start(windows: DataFrame, table_dir: str, checkpoint_dir: str):
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, table_dir, batch_id)
 
-    query = (
+    return (
         windows.writeStream.outputMode("update")
         .foreachBatch(upsert)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
 
 
 def run_search_volume(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                       lateness: str = DEFAULT_LATENESS, max_files_per_batch: int | None = None) -> None:
-    """Process every file now in ``source_dir``, updating the windows it reaches, then stop (resumable)."""
-    _run(hourly_searches(stream_table(spark, source_dir, "search_log", max_files_per_batch), lateness),
-         f"{table_dir}/searches", f"{checkpoint_dir}/searches")
-    _run(hourly_sessions(stream_table(spark, source_dir, "search_log", max_files_per_batch), lateness),
-         f"{table_dir}/sessions", f"{checkpoint_dir}/sessions")
+    """Process every file now in ``source_dir``, updating the windows it reaches, then stop (resumable).
+
+    The two passes run as two concurrent streaming queries with their own
+    checkpoints; each can be stopped and resumed on its own.
+    """
+    queries = [
+        _start(hourly_searches(stream_table(spark, source_dir, "search_log", max_files_per_batch), lateness),
+               f"{table_dir}/searches", f"{checkpoint_dir}/searches"),
+        _start(hourly_sessions(stream_table(spark, source_dir, "search_log", max_files_per_batch), lateness),
+               f"{table_dir}/sessions", f"{checkpoint_dir}/sessions"),
+    ]
+    for query in queries:
+        query.awaitTermination()
 
 
 def volume_table(spark: SparkSession, table_dir: str) -> DataFrame:
