@@ -79,8 +79,9 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     covered = F.expr("""if(size(_at) = 0, 0L, 3L + aggregate(
         zip_with(slice(_at, 1, size(_at) - 1), slice(_at, 2, size(_at) - 1), (a, b) -> least(3L, b - a)),
         0L, (total, x) -> total + x))""")
-    return repeats.select(*kept, "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                          covered.alias("n_repeat_words"), "n_capitals", "n_lines")
+    measured = F.struct("n_words", "word_chars", "n_symbols", "n_dup_lines", covered.alias("n_repeat_words"), "n_capitals", "n_lines")
+    # A filter on plain columns would be pushed below them and compute them again for every use; it can't pass inline().
+    return repeats.select(*kept, F.inline(F.array(measured)))
 
 
 def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
