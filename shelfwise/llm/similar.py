@@ -2,14 +2,14 @@
 
 Texts with equal shingle sets form a class, and only classes are compared.
 Two sets can reach the threshold only if they share one of their first tokens
-under every global order of the tokens.  Several orders are used, all of them
-from rare to frequent but with ties broken by different hashes, and a pair is
-verified only if it passes the filter of each.
+under every global order of the tokens.  The first order, from rare to
+frequent, makes the candidate pairs; a pair is verified only if it also
+passes the filter of every other order.
 
 Groups of near copies would make pairs by the square of their size.  So the
-classes that share a first token are first compared with one of them alone.
-Most of a group is connected by that; pairs are made only between classes
-that are still unconnected, which loses no link that joins two groups.
+classes that share a first token are first compared with the smallest of them
+alone.  Most of a group is connected by that; pairs are made only between
+classes that are still unconnected, which loses no link that joins two groups.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from shelfwise.llm.components import components
 from shelfwise.llm.texts import annotate, written
 
 SHINGLE = 5
-ORDERS = 2
-SKETCH_CELLS = 1 << 20
+ORDERS = 3
+SKETCH_CELLS = 1 << 22
 FILTER_BITS = 1 << 24
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
 
@@ -57,12 +57,25 @@ def overlap(a: np.ndarray, b: np.ndarray) -> int:
     return int((b[np.minimum(at, len(b) - 1)] == a).sum()) if len(b) else 0
 
 
-def first_tokens(tokens: np.ndarray, frequency: np.ndarray, order: int, percent: int) -> np.ndarray:
-    """The tokens of which every set at least ``percent`` similar holds one, under one global order."""
+def first_tokens(tokens: np.ndarray, frequency: np.ndarray | None, order: int, percent: int) -> np.ndarray:
+    """Ranks of the tokens of which every set at least ``percent`` similar holds one, under one global order.
+
+    A rank is a hash of the token, below its frequency level if ``frequency`` is given.
+    """
     keep = len(tokens) - -(-percent * len(tokens) // 100) + 1
     rank = (tokens * MIX[order] ^ (tokens >> np.uint64(31))) * MIX[order + 1] >> np.uint64(8)
-    rank |= frequency[tokens & np.uint64(len(frequency) - 1)].astype(np.uint64) << np.uint64(56)
-    return tokens[np.argpartition(rank, keep - 1)[:keep]] if keep < len(tokens) else tokens
+    if frequency is not None:
+        rank |= frequency[tokens & np.uint64(len(frequency) - 1)].astype(np.uint64) << np.uint64(56)
+    return np.partition(rank, keep - 1)[:keep] if keep < len(rank) else rank
+
+
+def similar_sets(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sets are at least ``percent`` similar; the filters of the further orders come first."""
+    for order in range(1, ORDERS):
+        if not len(np.intersect1d(first_tokens(a, None, order, percent), first_tokens(b, None, order, percent))):
+            return False
+    both = overlap(a, b)
+    return 100 * both >= percent * (len(a) + len(b) - both)
 
 
 def _classes(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, np.ndarray]:
@@ -72,7 +85,7 @@ def _classes(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, np.nda
     are summed by slices of the sketch, whose size is fixed.
     """
     def run(batches):
-        cells = np.zeros(SKETCH_CELLS, np.uint32)
+        cells = np.zeros(SKETCH_CELLS, np.uint8)
         seen = set()
         for batch in batches:
             sizes, keys = [], []
@@ -81,7 +94,8 @@ def _classes(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, np.nda
                 key = xxh3_64_intdigest(tokens.tobytes()) - (1 << 63) if len(tokens) else None
                 if key is not None and key not in seen:
                     seen.add(key)
-                    np.add.at(cells, tokens & np.uint64(SKETCH_CELLS - 1), 1)
+                    at = tokens & np.uint64(SKETCH_CELLS - 1)
+                    cells[at] += cells[at] < 255
                 sizes.append(len(tokens))
                 keys.append(key)
             yield pa.RecordBatch.from_arrays(
@@ -98,8 +112,8 @@ def _classes(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, np.nda
     def total(group: pa.Table) -> pa.Table:
         summed = np.zeros(SKETCH_CELLS // 64, np.uint64)
         for part in group.column("cells"):
-            summed += np.frombuffer(part.as_py(), np.uint32)
-        levels = np.log2(summed + 1).astype(np.uint8)
+            summed += np.frombuffer(part.as_py(), np.uint8)
+        levels = (4 * np.log2(summed + 1)).astype(np.uint8)
         return pa.table({"slice": group.column("slice")[:1], "levels": pa.array([levels.tobytes()], pa.binary())})
 
     found = written(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
@@ -111,35 +125,35 @@ def _classes(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, np.nda
 
 
 def _shared_tokens(docs: DataFrame, text: str, frequency: np.ndarray, percent: int) -> DataFrame:
-    """First tokens that two classes or more share: (order, token, class, n, head).
+    """First tokens that two classes or more share: (token, class, n, head).
 
-    ``head`` is the class with the smallest key among those with the token.
+    ``head`` is the smallest class with the token: of texts that are mostly
+    one common passage, the one most like all the others.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequency)
 
     def run(batches):
         seen = set()
         for batch in batches:
-            columns = [[], [], [], []]
+            firsts, keys, sizes = [], [], []
             for t in batch.column(0).to_pylist():
                 tokens = shingles(t)
                 key = xxh3_64_intdigest(tokens.tobytes()) - (1 << 63) if len(tokens) else None
-                if key is None or key in seen:
-                    continue
-                seen.add(key)
-                for order in range(ORDERS):
-                    first = first_tokens(tokens, shared.value, order, percent)
-                    for column, values in zip(columns, (np.full(len(first), order, np.int8), first.view(np.int64),
-                                                        np.full(len(first), key), np.full(len(first), len(tokens), np.int32))):
-                        column.append(values)
-            if columns[0]:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns],
-                                                 names=["order", "token", "class", "n"])
-
-    rows = docs.select(text).mapInArrow(run, "order byte, token long, class long, n int")
-    return written(rows.withColumn("head", F.expr("min(class) over (partition by token, order)"))
-                   .withColumn("last", F.expr("max(class) over (partition by token, order)"))
-                   .where("head < last").drop("last").distinct(), "shared-tokens")
+                if key is not None and key not in seen:
+                    seen.add(key)
+                    firsts.append(first_tokens(tokens, shared.value, 0, percent))
+                    keys.append(key)
+                    sizes.append(len(tokens))
+            if keys:
+                times = [len(f) for f in firsts]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(firsts).view(np.int64)), pa.array(np.repeat(np.array(keys, np.int64), times)),
+                     pa.array(np.repeat(np.array(sizes, np.int32), times))], names=["token", "class", "n"])
+
+    rows = docs.select(text).mapInArrow(run, "token long, class long, n int")
+    return written(rows.withColumn("head", F.expr("min(struct(n, class)) over (partition by token)"))
+                   .withColumn("last", F.expr("max(struct(n, class)) over (partition by token)"))
+                   .where("head < last").select("token", "class", "n", F.col("head.class").alias("head")).distinct(), "shared-tokens")
 
 
 def _texts(docs: DataFrame, text: str, classes: DataFrame) -> DataFrame:
@@ -190,9 +204,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             for batch in batches:
                 keep = []
                 for x, y in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()):
-                    a, b = sets(x), shingles(y)
-                    both = overlap(a, b)
-                    keep.append(100 * both >= percent * (len(a) + len(b) - both))
+                    keep.append(similar_sets(sets(x), shingles(y), percent))
                 yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
         return run
 
@@ -210,23 +222,22 @@ def groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent:
     members, frequency = _classes(docs, doc_id, text)
     tokens = _shared_tokens(docs, text, frequency, percent)
     texts = _texts(docs, text, tokens.select("class").distinct())
-    sizes = f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"
-    in_all_orders = F.countDistinct("order") == ORDERS
-
-    x, y = tokens.alias("x"), tokens.alias("y")
-    near = tokens.where("class <> head").select(F.col("head").alias("a"), F.col("class").alias("b"), "order")
-    stars = written(near.groupBy("a", "b").agg(in_all_orders.alias("all")).where("all").drop("all"), "first-pairs")
+    stars = written(tokens.where("class <> head").select(F.col("head").alias("a"), F.col("class").alias("b")).distinct(), "first-pairs")
     links = written(_verified(stars, texts, percent), "first-links")
     group = components(links)
 
     grouped = tokens.join(group, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    open_tokens = grouped.groupBy("token", "order").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    left = written(grouped.join(open_tokens.select("token", "order"), ["token", "order"]), "open-tokens")
+    still_open = grouped.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    # Two classes with the same token before this one met there already.
+    left = written(grouped.join(still_open.select("token"), "token")
+                   .withColumn("before", F.expr("lag(token) over (partition by class order by token)")), "open-tokens")
     x, y = left.alias("x"), left.alias("y")
-    rest = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.order") == F.col("y.order"))
-                   & (F.col("x.class") < F.col("y.class")) & (F.col("x.component") != F.col("y.component")) & F.expr(sizes))
-            .select(F.col("x.class").alias("a"), F.col("y.class").alias("b"), "x.order")
-            .groupBy("a", "b").agg(in_all_orders.alias("all")).where("all").drop("all").join(stars, ["a", "b"], "left_anti"))
+    rest = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.class") < F.col("y.class"))
+                   & (F.col("x.component") != F.col("y.component")) & F.expr("not coalesce(x.before = y.before, false)")
+                   & F.expr(f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"))
+            .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct())
+    tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    rest = rest.join(tried, ["a", "b"], "left_anti")
     more = written(_verified(rest, texts, percent), "more-links")
     group = components(links.union(more))
 
