@@ -46,12 +46,31 @@ def anchors(html: Column) -> Column:
 def attribute(anchor: Column, name: str) -> Column:
     """Value of attribute ``name`` (case-insensitive, single or double quotes) of the anchor's tag; null when absent."""
     tag = F.regexp_extract(anchor, ANCHOR, 1)
-    pattern = rf"""(?is)(?:^|\s){name}\s*=\s*(?:"([^"]*)"|'([^']*)')"""
+    # Quoted values are stepped over whole, so text inside one is never taken for an attribute.
+    pattern = rf"""(?is)^(?:[^"'\s]++|\s(?!{name}\s*=)|"[^"]*+"|'[^']*+')*+\s{name}\s*=\s*(?:"([^"]*)"|'([^']*)')"""
     present = tag.rlike(pattern)
     value = F.concat(F.regexp_extract(tag, pattern, 1), F.regexp_extract(tag, pattern, 2))
     return F.when(present, decode_entities(value))
 
 
+def _first_element_text(content: Column) -> Column:
+    """Text inside the element that ``content`` starts with, to its own closing tag; '' if that is missing."""
+    name = F.lower(F.regexp_extract(content, r"^<([A-Za-z][A-Za-z0-9]*)", 1))
+    parts = F.regexp_extract_all(content, F.lit(r"(?s)<[^>]*>|[^<]+"), 0)
+
+    def step(state: Column, part: Column) -> Column:
+        tag = F.lower(F.regexp_extract(part, r"^</?([A-Za-z][A-Za-z0-9]*)", 1))
+        change = F.when(tag != name, 0).when(part.startswith("</"), -1).otherwise(1)
+        inside = (state["depth"] > 0) & ~part.startswith("<")
+        return F.when(state["closed"], state).otherwise(F.struct(
+            (state["depth"] + change).alias("depth"),
+            F.concat(state["text"], F.when(inside, part).otherwise("")).alias("text"),
+            ((state["depth"] > 0) & (state["depth"] + change == 0)).alias("closed")))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"), F.lit(False).alias("closed"))
+    return F.aggregate(parts, start, step, lambda state: F.when(state["closed"], state["text"]).otherwise(""))
+
+
 def label(anchor: Column) -> Column:
     """Text of the anchor's first child node; null for empty content.
 
@@ -60,7 +79,5 @@ def label(anchor: Column) -> Column:
     """
     content = F.regexp_extract(anchor, ANCHOR, 2)
     leading_text = F.regexp_extract(content, r"(?s)^([^<]*)", 1)
-    element_inner = F.regexp_extract(content, r"(?is)^<([A-Za-z][A-Za-z0-9]*)\b[^>]*>(.*?)</\1\s*>", 2)
-    element_text = F.regexp_replace(element_inner, r"(?s)<[^>]*>", "")
-    value = F.when(content.startswith("<"), element_text).otherwise(leading_text)
+    value = F.when(content.startswith("<"), _first_element_text(content)).otherwise(leading_text)
     return F.when(content == "", F.lit(None).cast("string")).otherwise(decode_entities(value))

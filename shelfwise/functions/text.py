@@ -51,12 +51,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def lines(text: Column | str) -> Column:
-    """Split text into lines at CRLF, LF or CR; a final line break adds no empty line."""
-    text = _col(text)
-    return F.split(drop_final_break(text), LINE_BREAK, -1)
-
-
 def drop_final_break(text: Column) -> Column:
     """Remove one line break at the very end of the text (``\\z``: not before a final terminator)."""
     return F.regexp_replace(text, f"(?:{LINE_BREAK})\\z", "")
@@ -72,19 +66,6 @@ def line_start_pattern(markers: Sequence[str]) -> str:
     return f"(?:^|(?<=[\\r\\n]))(?:{quoted})"
 
 
-def _after_line(text: Column) -> Column:
-    """What follows the first line of ``text`` (after its line break); '' when it is the last line."""
-    return F.regexp_extract(text, f"(?s)^[^\\r\\n]*(?:{LINE_BREAK})(.*)\\z", 1)
-
-
-def _first_match(text: Column, pattern: str) -> Column:
-    """1-based position of the first match of ``pattern``, 0 when none."""
-    return F.regexp_instr(text, F.lit(pattern))
-
-
-_MAX_LENGTH = 2147483647
-
-
 def add_stripped(df: DataFrame, text_col: str, out_col: str = "text",
                  start_markers: Sequence[str] = START_MARKERS, end_markers: Sequence[str] = END_MARKERS,
                  flags: bool = False) -> DataFrame:
@@ -94,30 +75,32 @@ def add_stripped(df: DataFrame, text_col: str, out_col: str = "text",
     spaces can double).  Without a start-marker line the result is ''; without
     a later end-marker line the text runs to the last line.  Null stays null.
 
-    Works by regex positions over the whole text, so it never builds an array
-    of lines.  Each intermediate value is its own column: Catalyst does not
+    Works with regex groups over the whole text, so it never builds an array
+    of lines, and never with positions, which the JVM's regex counts in UTF-16
+    units.  Each intermediate value is its own column: Catalyst does not
     merge projections that would repeat an expensive expression, so every
     regex runs once per row.  With ``flags`` the columns ``has_start_marker``
     and ``has_end_marker`` (an end-marker line after the start line) are kept.
     """
+    start, end = line_start_pattern(start_markers), line_start_pattern(end_markers)
     staged = (
         df.withColumn("_sb_body", drop_final_break(F.col(text_col)))
-        .withColumn("_sb_start", _first_match(F.col("_sb_body"), line_start_pattern(start_markers)))
-        .withColumn("_sb_after", F.when(F.col("_sb_start") > 0,
-                                        _after_line(F.substring("_sb_body", F.col("_sb_start"), F.lit(_MAX_LENGTH)))))
-        .withColumn("_sb_end", _first_match(F.col("_sb_after"), line_start_pattern(end_markers)))
+        .withColumn("_sb_start", F.col("_sb_body").rlike(start))
+        .withColumn("_sb_after", F.when(
+            F.col("_sb_start"), F.regexp_extract("_sb_body", f"(?s){start}[^\\r\\n]*(?:{LINE_BREAK})(.*)\\z", 1)))
+        .withColumn("_sb_end", F.col("_sb_after").rlike(end))
     )
-    after, end = F.col("_sb_after"), F.col("_sb_end")
-    kept = F.when(end == 0, after).otherwise(drop_final_break(F.substring(after, F.lit(1), end - 1)))
+    after = F.col("_sb_after")
+    kept = F.when(F.col("_sb_end"), drop_final_break(F.regexp_replace(after, f"(?s){end}.*\\z", ""))).otherwise(after)
     result = (
         F.when(F.col("_sb_body").isNull(), F.lit(None).cast("string"))
-        .when(F.col("_sb_start") == 0, F.lit(""))
+        .when(~F.col("_sb_start"), F.lit(""))
         .otherwise(F.regexp_replace(kept, LINE_BREAK, " "))
     )
     out = staged.withColumn(out_col, result)
     if flags:
-        out = out.withColumn("has_start_marker", F.col("_sb_start") > 0).withColumn(
-            "has_end_marker", F.coalesce(F.col("_sb_end") > 0, F.lit(False)))
+        out = out.withColumn("has_start_marker", F.col("_sb_start")).withColumn(
+            "has_end_marker", F.coalesce("_sb_end", F.lit(False)))
     return out.drop("_sb_body", "_sb_start", "_sb_after", "_sb_end")
 
 

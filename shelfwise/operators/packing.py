@@ -63,11 +63,17 @@ class _FreeSpaceTree:
             self.tree[i] = max(self.tree[2 * i], self.tree[2 * i + 1])
             i //= 2
 
-    def first_with_room(self, need: float) -> int:
-        """Lowest index whose free space is >= need, or -1."""
-        if self.tree[1] < need:
+    def first_with_room(self, need: float, start: int = 0) -> int:
+        """Lowest index from ``start`` on whose free space is >= need, or -1."""
+        i = self.size + start
+        if start >= self.size:
             return -1
-        i = 1
+        while self.tree[i] < need:
+            while i & 1:  # a right child: what follows it hangs on an ancestor
+                i //= 2
+            if not i:
+                return -1
+            i += 1
         while i < self.size:
             i = 2 * i if self.tree[2 * i] >= need else 2 * i + 1
         return i - self.size
@@ -78,12 +84,17 @@ def pack_items(weights: Sequence, capacity=None, max_bins: int | None = None) ->
     if not len(weights):
         return []
     cap = weights[0] if capacity is None else capacity
+    slack = 1e-9 if any(isinstance(x, float) for x in (cap, *weights)) else 0
     loads = [0]
     tree = _FreeSpaceTree()
     tree.set(0, cap)
     bins: list[int] = []
     for w in weights:
-        b = tree.first_with_room(w)
+        # Free space is a difference and may be off in the last digits, so the sum decides.
+        need = w - slack * max(abs(w), abs(cap))
+        b = tree.first_with_room(need)
+        while b >= 0 and loads[b] + w > cap:
+            b = tree.first_with_room(need, b + 1)
         if b < 0:
             if max_bins is None or len(loads) < max_bins:
                 b = len(loads)

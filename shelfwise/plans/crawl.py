@@ -7,6 +7,8 @@ whole catalog build is one distributed plan instead of a page-by-page loop.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -96,7 +98,7 @@ def shelf_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouped.select("shelf", "books", F.size("books").cast("int").alias("n_books"), "n_bytes")
 
 
-def category_closure(spark: SparkSession, tables_dir: str, max_depth: int = 10_000) -> DataFrame:
+def category_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages reached from the bookshelf index pages over category links, with link distance.
 
     Breadth-first search as a loop of joins: each round joins the newly
@@ -116,9 +118,8 @@ def category_closure(spark: SparkSession, tables_dir: str, max_depth: int = 10_0
         .distinct()
         .checkpoint()
     )
-    reached = fetched.filter(L.is_index_page("url")).withColumn("depth", F.lit(0)).checkpoint()
-    frontier = reached
-    for depth in range(1, max_depth + 1):
+    reached = frontier = fetched.filter(L.is_index_page("url")).withColumn("depth", F.lit(0)).checkpoint()
+    for depth in count(1):
         step = (
             frontier.join(edges, frontier["url"] == edges["src"], "inner")
             .select(F.col("dst").alias("url"))
@@ -129,7 +130,7 @@ def category_closure(spark: SparkSession, tables_dir: str, max_depth: int = 10_0
         )
         if step.isEmpty():
             break
-        reached = reached.unionByName(step).checkpoint()
+        reached = reached.unionByName(step)  # every part is checkpointed already
         frontier = step
     shelf_counts = links.filter(F.col("kind") == "shelf").groupBy("url").agg(F.count(F.lit(1)).alias("n_shelf_links"))
     return (
@@ -198,14 +199,14 @@ def manifest_lines(manifest: DataFrame) -> DataFrame:
     line = F.concat(
         F.lit('["'), _escape(F.col("shelf")), F.lit('" {:ebooks ('),
         F.array_join(F.transform("_entries", lambda e: e["entry"]), " "),
-        F.lit("), :size "), F.col("shelf_bytes").cast("string"), F.lit("}]"),
+        F.lit("), :size "), F.coalesce("shelf_bytes", F.lit(0)).cast("string"), F.lit("}]"),
     )
     return grouped.select("shelf", line.alias("line"))
 
 
 def read_catalog_text(spark: SparkSession, path: str, prefix: str = "ebook_manifest/") -> DataFrame:
     """Read catalog text files as catalog lines: line_id, source_file, line."""
-    raw = spark.read.text(path).select("value", F.col("_metadata.file_name").alias("_file"))
+    raw = spark.read.option("lineSep", "\n").text(path).select("value", F.col("_metadata.file_name").alias("_file"))
     return raw.select(
         F.monotonically_increasing_id().alias("line_id"),
         F.concat(F.lit(prefix), F.col("_file")).alias("source_file"),
@@ -219,7 +220,7 @@ def manifest_export(spark: SparkSession, tables_dir: str, out_dir: str | None =
     manifest = catalog_build_job(spark, tables_dir, f"{out_dir}/build")
     # Unresolved members leave gaps in pos; the exported lines list entries densely from 0.
     renumbered = manifest.withColumn("pos", F.row_number().over(Window.partitionBy("shelf").orderBy("pos")) - 1)
-    manifest_lines(renumbered).select("line").write.mode("overwrite").text(f"{out_dir}/lines")
+    manifest_lines(renumbered).select("line").write.mode("overwrite").option("lineSep", "\n").text(f"{out_dir}/lines")
     return cat.catalog_entries(read_catalog_text(spark, f"{out_dir}/lines"))
 
 

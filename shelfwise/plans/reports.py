@@ -10,6 +10,7 @@ from shelfwise.operators import tfidf as tf
 from shelfwise.operators.mirror import candidates, resolve
 from shelfwise.plans.corpus import catalog_read, documents
 from shelfwise.plans.scoring import across_shelf_vectors, within_shelf_vectors
+from shelfwise.session import fresh_dir
 from shelfwise.sources import catalog as cat
 from shelfwise.sources.files import good_downloads
 from shelfwise.sources.tables import read_table
@@ -40,8 +41,10 @@ def shelf_vector_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def book_files_quality(spark: SparkSession, tables_dir: str,
-                       start_markers=START_MARKERS, end_markers=END_MARKERS) -> DataFrame:
-    """Every problem of every downloaded file, one row per (file_id, reason), for quarantine.
+                       start_markers=START_MARKERS, end_markers=END_MARKERS, out_dir: str | None = None) -> DataFrame:
+    """Write every problem of every downloaded file to the quarantine table, one row per (file_id, reason).
+
+    Returns the table read back from ``out_dir`` (a fresh folder by default).
 
     Each row is checked where it was read (narrow); only small flags are
     shuffled to group the rows of one file_id, never the bodies.
@@ -65,7 +68,10 @@ def book_files_quality(spark: SparkSession, tables_dir: str,
         *[F.max(r).alias(r) for r in reasons],
     )
     listed = F.array(*[F.when(F.col(r), F.lit(r)) for r in ["failed", "logged_twice", *reasons[1:]]])
-    return per_file.select("file_id", "url", F.explode(F.filter(listed, lambda r: r.isNotNull())).alias("reason"))
+    found = per_file.select("file_id", "url", F.explode(F.filter(listed, lambda r: r.isNotNull())).alias("reason"))
+    path = f"{out_dir or fresh_dir(spark, 'book-files-quality')}/quarantine"
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
 
 
 def mirror_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,10 +80,10 @@ def mirror_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     resolved = resolve(candidates(entries), read_table(spark, tables_dir, "mirror_listing"))
     downloaded = good_downloads(read_table(spark, tables_dir, "book_files")).select("url").distinct()
     resolved = resolved.join(downloaded.withColumn("_dl", F.lit(True)), "url", "left")
-    joined = entries.join(resolved.select("book_id", "n_bytes", "_dl"), "book_id", "left")
+    joined = entries.join(resolved.select("book_id", "url", "n_bytes", "_dl"), "book_id", "left")
     return joined.groupBy("shelf").agg(
         F.count(F.lit(1)).alias("n_entries"),
-        F.count("n_bytes").alias("n_resolved"),
+        F.count("url").alias("n_resolved"),
         F.coalesce(F.sum("n_bytes"), F.lit(0)).cast("bigint").alias("resolved_bytes"),
         F.count(F.when(F.col("_dl"), 1)).alias("n_downloaded"),
     )

@@ -1,20 +1,11 @@
 """Streaming search volume: hourly counts per shelf scope by event time, late rows included.
 
 The search log arrives in the order the server wrote it (logged_at), while
-counts belong to the hour of searched_at.  Two streaming passes over the
-same source keep their state in their checkpoints:
-
-* searches: retries are dropped by search_id within the watermark, then
-  each (hour, scope) window counts its searches and blank searches;
-* sessions: repeated (hour, scope, session) rows are dropped within the
-  watermark, then each window counts what is left.
-
-Neither keeps a growing set of ids inside an aggregate; the only per-id
-state is the deduplication state, which the watermark evicts.  The
-watermark delay bounds how late a row may arrive and still be counted; it
-defaults to 30 days, beyond the lateness the log shows.  Each pass appends
-its updated windows to a table keyed by (window_start, scope), whose latest
-row per key wins; reading joins the two tables on that key.
+counts belong to the UTC hour of searched_at.  Each micro-batch appends its
+distinct (hour, scope, search, session, blank) keys to a table and then
+counts anew the windows that it touched, from all keys stored for them.  So
+a row counts however late it arrives, retries count once, and no state grows
+in memory.  The latest count of a window is the current one.
 """
 
 from __future__ import annotations
@@ -33,91 +24,58 @@ from shelfwise.streaming.batch_table import (
 )
 
 ALL_SHELVES = "*"
-DEFAULT_LATENESS = "30 days"
-SEARCHES_SCHEMA = "window_start timestamp, scope string, searches bigint, blank bigint"
-SESSIONS_SCHEMA = "window_start timestamp, scope string, sessions bigint"
+WINDOW = ["window_start", "scope"]
+KEYS_SCHEMA = "window_start timestamp, scope string, search_id bigint, session_id bigint, is_blank boolean"
+COUNTS_SCHEMA = "window_start timestamp, scope string, searches bigint, sessions bigint, blank bigint"
 
 
-def _events(log: DataFrame) -> DataFrame:
+def search_keys(log: DataFrame) -> DataFrame:
+    """The distinct keys that hourly counts are made of."""
+    hour = F.floor(F.unix_seconds("searched_at") / 3600) * 3600
     return log.select(
+        F.timestamp_seconds(hour).alias("window_start"),
+        F.coalesce(F.col("shelf_url"), F.lit(ALL_SHELVES)).alias("scope"),
         "search_id",
         "session_id",
-        "searched_at",
-        F.coalesce(F.col("shelf_url"), F.lit(ALL_SHELVES)).alias("scope"),
-        F.date_trunc("hour", F.col("searched_at")).alias("hour"),
         (F.col("query").isNull() | F.col("query").rlike(r"(?U)^\s*\z")).alias("is_blank"),
-    )
+    ).distinct()
 
 
-def hourly_searches(log: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Hourly distinct searches and blank searches per scope, as a streaming aggregation."""
-    distinct = _events(log).withWatermark("searched_at", lateness).dropDuplicatesWithinWatermark(["search_id"])
-    windows = distinct.groupBy(F.window("searched_at", "1 hour"), "scope").agg(
-        F.count(F.lit(1)).alias("searches"),
-        F.count(F.when(F.col("is_blank"), 1)).alias("blank"),
-    )
-    return windows.select(F.col("window.start").alias("window_start"), "scope", "searches", "blank")
-
-
-def hourly_sessions(log: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Hourly distinct sessions per scope, as a streaming aggregation."""
-    distinct = _events(log).withWatermark("searched_at", lateness).dropDuplicatesWithinWatermark(
-        ["hour", "scope", "session_id"])
-    windows = distinct.groupBy(F.window("searched_at", "1 hour"), "scope").agg(F.count(F.lit(1)).alias("sessions"))
-    return windows.select(F.col("window.start").alias("window_start"), "scope", "sessions")
-
-
-def _start(windows: DataFrame, table_dir: str, checkpoint_dir: str):
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table_dir, batch_id)
-
-    return (
-        windows.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
+def hourly_counts(keys: DataFrame) -> DataFrame:
+    """Searches, sessions and blank searches per (window_start, scope)."""
+    return keys.groupBy(*WINDOW).agg(
+        F.count_distinct("search_id").alias("searches"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.count_distinct(F.when(F.col("is_blank"), F.col("search_id"))).alias("blank"),
     )
 
 
 def run_search_volume(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                      lateness: str = DEFAULT_LATENESS, max_files_per_batch: int | None = None) -> None:
-    """Process every file now in ``source_dir``, updating the windows it reaches, then stop (resumable).
-
-    The two passes run as two concurrent streaming queries with their own
-    checkpoints; each can be stopped and resumed on its own.
-    """
-    queries = [
-        _start(hourly_searches(stream_table(spark, source_dir, "search_log", max_files_per_batch), lateness),
-               f"{table_dir}/searches", f"{checkpoint_dir}/searches"),
-        _start(hourly_sessions(stream_table(spark, source_dir, "search_log", max_files_per_batch), lateness),
-               f"{table_dir}/sessions", f"{checkpoint_dir}/sessions"),
-    ]
-    for query in queries:
-        query.awaitTermination()
+                      max_files_per_batch: int | None = None) -> None:
+    """Process every file now in ``source_dir``, updating the windows it reaches, then stop (resumable)."""
+    def update(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        write_batch(search_keys(batch), f"{table_dir}/keys", batch_id)
+        keys = read_batches(session, f"{table_dir}/keys", KEYS_SCHEMA, batch_id)
+        touched = keys.where(F.col("batch_id") == batch_id).select(*WINDOW).distinct()
+        write_batch(hourly_counts(keys.join(touched, WINDOW, "left_semi")), f"{table_dir}/counts", batch_id)
+
+    (stream_table(spark, source_dir, "search_log", max_files_per_batch).writeStream
+     .foreachBatch(update).option("checkpointLocation", checkpoint_dir)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def volume_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current counts per (window_start, scope): searches, sessions and blank searches."""
-    keys = ["window_start", "scope"]
-    searches = latest_per_key(read_batches(spark, f"{table_dir}/searches", SEARCHES_SCHEMA), keys)
-    sessions = latest_per_key(read_batches(spark, f"{table_dir}/sessions", SESSIONS_SCHEMA), keys)
-    return searches.join(sessions, keys, "full").select(
-        *keys,
-        F.coalesce("searches", F.lit(0)).alias("searches"),
-        F.coalesce("sessions", F.lit(0)).alias("sessions"),
-        F.coalesce("blank", F.lit(0)).alias("blank"),
-    )
+    return latest_per_key(read_batches(spark, f"{table_dir}/counts", COUNTS_SCHEMA), WINDOW)
 
 
 def compact(spark: SparkSession, table_dir: str) -> None:
-    """Fold every committed batch of both tables into snapshots so later reads skip old updates."""
-    keys = ["window_start", "scope"]
-    for part, schema in (("searches", SEARCHES_SCHEMA), ("sessions", SESSIONS_SCHEMA)):
-        folder = f"{table_dir}/{part}"
-        upto = last_committed_batch(spark, folder)
-        if upto is not None:
-            write_snapshot(latest_per_key(read_batches(spark, folder, schema, upto), keys), folder, upto)
+    """Fold every committed batch of counts into a snapshot so later reads skip old updates."""
+    folder = f"{table_dir}/counts"
+    upto = last_committed_batch(spark, folder)
+    if upto is not None:
+        write_snapshot(latest_per_key(read_batches(spark, folder, COUNTS_SCHEMA, upto), WINDOW), folder, upto)
 
 
 def search_volume_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
