@@ -17,7 +17,7 @@ from zlib import crc32
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.texts import annotate, labelled_sample
+from shelfwise.llm.texts import annotate, labelled_sample, share
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 # Greedy runs of a class: asking for the least length at once finds the same places.
@@ -208,10 +208,10 @@ def find(docs: DataFrame, model: FormatModel, text: str = "text") -> DataFrame:
 
     Places count code points, ends are exclusive.  Null and empty texts have none.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     def make():
-        spans = _scanner(shared.value)
+        spans = _scanner(shared())
         return lambda texts: [[[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans(t)] for t in texts]]
 
     return annotate(docs, text, make, "secrets array<struct<kind:string,start:bigint,end:bigint>>")
@@ -219,10 +219,10 @@ def find(docs: DataFrame, model: FormatModel, text: str = "text") -> DataFrame:
 
 def redact(docs: DataFrame, model: FormatModel, text: str = "text", mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; overlapping spans become one mark."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     def make():
-        spans = _scanner(shared.value)
+        spans = _scanner(shared())
 
         def clean(t):
             parts, at = [], 0

@@ -11,12 +11,11 @@ product of a batch of presence rows with the landmark rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from shelfwise.llm.texts import annotate, labelled_sample, sampled_texts
+from shelfwise.llm.texts import annotate, labelled_sample, sampled_texts, share
 
 SLOTS = 1 << 14
 LONGEST_GRAM = 4
@@ -24,10 +23,14 @@ BLOCK = 256
 CHUNK = 1 << 20
 
 
-@cache
+_tables: dict[str, np.ndarray] = {}
+
+
 def _letter_codes() -> np.ndarray:
-    """For every code point, itself if it is a letter, else a space."""
-    return np.fromiter((i if chr(i).isalpha() else 32 for i in range(0x110000)), np.uint32, 0x110000)
+    """For every code point, itself if it is a letter, else a space; made once in each task."""
+    if "letters" not in _tables:
+        _tables["letters"] = np.fromiter((i if chr(i).isalpha() else 32 for i in range(0x110000)), np.uint32, 0x110000)
+    return _tables["letters"]
 
 
 def presence(text: str | None) -> np.ndarray | None:
@@ -118,5 +121,5 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     A null or empty text, one without letters, and any text under a model
     without languages get ``und`` and score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return annotate(docs, text, lambda: shared.value.predict, "lang_pred string, score double")
+    shared = share(docs.sparkSession, model)
+    return annotate(docs, text, lambda: shared().predict, "lang_pred string, score double")

@@ -11,21 +11,22 @@ block, and the closest ones vote with their cosine.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from shelfwise.llm.texts import annotate, labelled_sample, sampled_texts
+from shelfwise.llm.texts import annotate, labelled_sample, sampled_texts, share
 
 SLOTS = 1 << 12
 BLOCK = 512
 CHUNK = 1 << 20
 
 
-@cache
+_tables: dict[str, np.ndarray] = {}
+
+
 def _shapes() -> np.ndarray:
-    """Shape code (0 to 127) of every code point."""
+    """Shape code (0 to 127) of every code point; made once in each task."""
     def shape(i: int) -> int:
         c = chr(i)
         if c.isalpha():
@@ -35,7 +36,9 @@ def _shapes() -> np.ndarray:
         if c == "\n":
             return 10
         return 32 if c.isspace() else i if i < 128 else 1
-    return np.fromiter(map(shape, range(0x110000)), np.uint32, 0x110000)
+    if "shapes" not in _tables:
+        _tables["shapes"] = np.fromiter(map(shape, range(0x110000)), np.uint32, 0x110000)
+    return _tables["shapes"]
 
 
 def term_counts(text: str | None) -> np.ndarray:
@@ -113,5 +116,5 @@ def score(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame
     Null texts and texts of under three characters score 0, as does any text
     under a model without labelled documents.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return annotate(docs, text, lambda: shared.value.score, "score double")
+    shared = share(docs.sparkSession, model)
+    return annotate(docs, text, lambda: shared().score, "score double")

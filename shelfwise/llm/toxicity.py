@@ -14,7 +14,7 @@ from zlib import crc32
 import numpy as np
 from pyspark.sql import DataFrame
 
-from shelfwise.llm.texts import annotate, labelled_sample, sampled_texts
+from shelfwise.llm.texts import annotate, labelled_sample, sampled_texts, share
 
 SLOTS = 1 << 20
 WORD = re.compile(r"\w+")
@@ -96,5 +96,5 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFram
 
     Null and empty texts get the score of a text without words.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return annotate(docs, text, lambda: shared.value.scorer(), "score double")
+    shared = share(docs.sparkSession, model)
+    return annotate(docs, text, lambda: shared().scorer(), "score double")
