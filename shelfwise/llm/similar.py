@@ -2,9 +2,11 @@
 
 Texts with equal shingle sets form a class, and only classes are compared.
 Two sets can reach the threshold only if they share one of their first tokens
-under every global order of the tokens.  The first order, from rare to
-frequent, makes the candidate pairs; a pair is verified only if it also
-passes the filter of every other order.
+under every global order of the tokens.  One order, from rare to frequent,
+makes the candidate pairs.  Then many random orders are intersected, each
+with the very first token only: sets of similarity s agree on it in a share s
+of the orders.  Pairs that agree in too few are left out before any text is
+fetched; a pair at the threshold fails this with a chance below 1e-11.
 
 Groups of near copies would make pairs by the square of their size.  So the
 classes that share a first token are first compared with the smallest of them
@@ -24,7 +26,7 @@ from shelfwise.llm.components import components
 from shelfwise.llm.texts import annotate, written
 
 SHINGLE = 5
-ORDERS = 3
+ORDERS = 128
 SKETCH_CELLS = 1 << 22
 FILTER_BITS = 1 << 24
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
@@ -49,6 +51,16 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(out ^ (out >> np.uint64(32)))
 
 
+def marks(tokens: np.ndarray) -> bytes:
+    """One byte of the first token under each random order."""
+    mixed = (tokens * MIX[1] >> np.uint64(32)).astype(np.uint32)
+    steps = (np.arange(1, ORDERS + 1, dtype=np.uint64) * MIX[0] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    least = np.full(ORDERS, 0xFFFFFFFF, np.uint32)
+    for start in range(0, len(mixed), 4096):
+        np.minimum(least, (steps[:, None] * mixed[None, start:start + 4096]).min(1), out=least)
+    return (least ^ (least >> np.uint32(8)) ^ (least >> np.uint32(16))).astype(np.uint8).tobytes()
+
+
 def overlap(a: np.ndarray, b: np.ndarray) -> int:
     """Size of the intersection of two sorted sets."""
     if len(a) > len(b):
@@ -57,29 +69,27 @@ def overlap(a: np.ndarray, b: np.ndarray) -> int:
     return int((b[np.minimum(at, len(b) - 1)] == a).sum()) if len(b) else 0
 
 
-def first_tokens(tokens: np.ndarray, frequency: np.ndarray | None, order: int, percent: int) -> np.ndarray:
-    """Ranks of the tokens of which every set at least ``percent`` similar holds one, under one global order.
+def first_tokens(tokens: np.ndarray, frequency: np.ndarray, percent: int) -> np.ndarray:
+    """Ranks of the tokens of which every set at least ``percent`` similar holds one.
 
-    A rank is a hash of the token, below its frequency level if ``frequency`` is given.
+    A rank is the frequency level of a token above a hash of it.
     """
     keep = len(tokens) - -(-percent * len(tokens) // 100) + 1
-    rank = (tokens * MIX[order] ^ (tokens >> np.uint64(31))) * MIX[order + 1] >> np.uint64(8)
-    if frequency is not None:
-        rank |= frequency[tokens & np.uint64(len(frequency) - 1)].astype(np.uint64) << np.uint64(56)
+    rank = (tokens * MIX[0] ^ (tokens >> np.uint64(31))) * MIX[1] >> np.uint64(8)
+    rank |= frequency[tokens & np.uint64(len(frequency) - 1)].astype(np.uint64) << np.uint64(56)
     return np.partition(rank, keep - 1)[:keep] if keep < len(rank) else rank
 
 
 def similar_sets(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether two sets are at least ``percent`` similar; the filters of the further orders come first."""
-    for order in range(1, ORDERS):
-        if not len(np.intersect1d(first_tokens(a, None, order, percent), first_tokens(b, None, order, percent))):
-            return False
+    """Whether two sets are at least ``percent`` similar."""
     both = overlap(a, b)
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
 def _classes(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, np.ndarray]:
-    """(doc_id, n_shingles, class) per document, and how frequent the tokens of every sketch cell are.
+    """(doc_id, n_shingles, class, marks) per document, and how frequent the tokens of every sketch cell are.
+
+    Marks are left null where the task has given them for the class already.
 
     Each task counts its tokens by hashed cell; the counts of all documents
     are summed by slices of the sketch, whose size is fixed.
@@ -88,26 +98,28 @@ def _classes(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, np.nda
         cells = np.zeros(SKETCH_CELLS, np.uint8)
         seen = set()
         for batch in batches:
-            sizes, keys = [], []
+            sizes, keys, firsts = [], [], []
             for t in batch.column(1).to_pylist():
                 tokens = shingles(t)
                 key = xxh3_64_intdigest(tokens.tobytes()) - (1 << 63) if len(tokens) else None
+                firsts.append(None)
                 if key is not None and key not in seen:
                     seen.add(key)
+                    firsts[-1] = marks(tokens)
                     at = tokens & np.uint64(SKETCH_CELLS - 1)
                     cells[at] += cells[at] < 255
                 sizes.append(len(tokens))
                 keys.append(key)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(firsts, pa.binary()),
                  pa.nulls(len(keys), pa.int32()), pa.nulls(len(keys), pa.binary())],
-                names=["doc_id", "n_shingles", "class", "slice", "cells"])
+                names=["doc_id", "n_shingles", "class", "marks", "slice", "cells"])
         if seen:
             parts = np.split(cells, 64)
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(64, pa.int64()), pa.nulls(64, pa.int64()), pa.nulls(64, pa.int64()),
+                [pa.nulls(64, pa.int64()), pa.nulls(64, pa.int64()), pa.nulls(64, pa.int64()), pa.nulls(64, pa.binary()),
                  pa.array(range(64), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())],
-                names=["doc_id", "n_shingles", "class", "slice", "cells"])
+                names=["doc_id", "n_shingles", "class", "marks", "slice", "cells"])
 
     def total(group: pa.Table) -> pa.Table:
         summed = np.zeros(SKETCH_CELLS // 64, np.uint64)
@@ -117,7 +129,7 @@ def _classes(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, np.nda
         return pa.table({"slice": group.column("slice")[:1], "levels": pa.array([levels.tobytes()], pa.binary())})
 
     found = written(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        run, "doc_id long, n_shingles long, class long, slice int, cells binary"), "classes")
+        run, "doc_id long, n_shingles long, class long, marks binary, slice int, cells binary"), "classes")
     levels = (found.where("slice is not null").select("slice", "cells").groupBy("slice")
               .applyInArrow(total, "slice int, levels binary").orderBy("slice").collect())
     frequency = np.frombuffer(b"".join(r["levels"] for r in levels), np.uint8) if levels else np.zeros(SKETCH_CELLS, np.uint8)
@@ -141,7 +153,7 @@ def _shared_tokens(docs: DataFrame, text: str, frequency: np.ndarray, percent: i
                 key = xxh3_64_intdigest(tokens.tobytes()) - (1 << 63) if len(tokens) else None
                 if key is not None and key not in seen:
                     seen.add(key)
-                    firsts.append(first_tokens(tokens, shared.value, 0, percent))
+                    firsts.append(first_tokens(tokens, shared.value, percent))
                     keys.append(key)
                     sizes.append(len(tokens))
             if keys:
@@ -156,6 +168,19 @@ def _shared_tokens(docs: DataFrame, text: str, frequency: np.ndarray, percent: i
                    .where("head < last").select("token", "class", "n", F.col("head.class").alias("head")).distinct(), "shared-tokens")
 
 
+def _likely(pairs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """The (a, b) of ``pairs`` that share the first token in enough of the random orders."""
+    least = 0.6 * ORDERS * percent / 100
+
+    def run(batches):
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, ORDERS) for c in ("ma", "mb"))
+            yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(1) >= least))
+
+    return written(pairs.join(firsts.toDF("a", "ma"), "a").join(firsts.toDF("b", "mb"), "b")
+                   .select("a", "b", "ma", "mb").mapInArrow(run, "a long, b long"), "likely-pairs")
+
+
 def _texts(docs: DataFrame, text: str, classes: DataFrame) -> DataFrame:
     """(class, text) of the given classes, one text each.
 
@@ -188,8 +213,11 @@ def _texts(docs: DataFrame, text: str, classes: DataFrame) -> DataFrame:
     return written(found.groupBy("class").agg(F.first("text").alias("text")), "compared-texts")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, text: str, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` whose texts are at least ``percent`` similar."""
+    if pairs.isEmpty():
+        return pairs
+    texts = _texts(docs, text, pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct())
     left, right = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
 
     def make():
@@ -208,7 +236,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                 yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
         return run
 
-    return pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(make(), "a long, b long")
+    return written(pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b")
+                   .mapInArrow(make(), "a long, b long"), "links")
 
 
 def groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
@@ -221,9 +250,9 @@ def groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent:
     """
     members, frequency = _classes(docs, doc_id, text)
     tokens = _shared_tokens(docs, text, frequency, percent)
-    texts = _texts(docs, text, tokens.select("class").distinct())
+    firsts = members.where("marks is not null").groupBy("class").agg(F.min("marks").alias("marks"))
     stars = written(tokens.where("class <> head").select(F.col("head").alias("a"), F.col("class").alias("b")).distinct(), "first-pairs")
-    links = written(_verified(stars, texts, percent), "first-links")
+    links = _verified(_likely(stars, firsts, percent), docs, text, percent)
     group = components(links)
 
     grouped = tokens.join(group, "class", "left").withColumn("component", F.coalesce("component", "class"))
@@ -238,10 +267,10 @@ def groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent:
             .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct())
     tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     rest = rest.join(tried, ["a", "b"], "left_anti")
-    more = written(_verified(rest, texts, percent), "more-links")
+    more = _verified(_likely(rest, firsts, percent), docs, text, percent)
     group = components(links.union(more))
 
-    named = members.join(group, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    named = members.drop("marks").join(group, "class", "left").withColumn("component", F.coalesce("component", "class"))
     names = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(names, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
