@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from shelfwise.llm.texts import annotate, labelled_sample, sampled_texts, share
 
-SLOTS = 1 << 12
+SLOTS = 1 << 10
 BLOCK = 512
 CHUNK = 1 << 20
 
@@ -48,7 +48,7 @@ def term_counts(text: str | None) -> np.ndarray:
         codes = _shapes()[np.frombuffer(text[max(0, start - 2):start + CHUNK].encode("utf-32-le", "surrogatepass"), np.uint32)]
         if len(codes) > 2:
             grams = (codes[:-2] << np.uint32(14)) ^ (codes[1:-1] << np.uint32(7)) ^ codes[2:]
-            out += np.bincount(grams * np.uint32(0x9E3779B1) >> np.uint32(20), minlength=SLOTS)
+            out += np.bincount(grams * np.uint32(0x9E3779B1) >> np.uint32(22), minlength=SLOTS)
     return out
 
 
@@ -98,7 +98,7 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
           per_class: int = 1500) -> QualityModel:
     """Fit on at most ``per_class`` labelled documents of either class.
 
-    The driver gets their term counts (8 KB each), never texts.
+    The driver gets their term counts (2 KB each), never texts.
     """
     sample = sampled_texts(docs, labelled_sample(labels, doc_id, label, per_class), doc_id, text)
 
