@@ -9,9 +9,11 @@ of the orders.  Pairs that agree in too few are left out before any text is
 fetched; a pair at the threshold fails this with a chance below 1e-11.
 
 Groups of near copies would make pairs by the square of their size.  So the
-classes that share a first token are first compared with the smallest of them
-alone.  Most of a group is connected by that; pairs are made only between
-classes that are still unconnected, which loses no link that joins two groups.
+classes that share a first token are first compared with one of them alone, the
+one with the fewest rarer tokens.  Most of a group is connected by that; pairs
+are made only between classes that are still unconnected, which loses no link
+that joins two groups.  The rarer tokens before the first common one cannot be
+common, so they bound the similarity of a pair before it is made.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ SHINGLE = 5
 ORDERS = 128
 SKETCH_CELLS = 1 << 22
 FILTER_BITS = 1 << 24
+KNOWN_TOKENS = 1 << 22
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
 
 
@@ -70,14 +73,14 @@ def overlap(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def first_tokens(tokens: np.ndarray, frequency: np.ndarray, percent: int) -> np.ndarray:
-    """Ranks of the tokens of which every set at least ``percent`` similar holds one.
+    """Ranks of the tokens of which every set at least ``percent`` similar holds one, in order.
 
     A rank is the frequency level of a token above a hash of it.
     """
     keep = len(tokens) - -(-percent * len(tokens) // 100) + 1
     rank = (tokens * MIX[0] ^ (tokens >> np.uint64(31))) * MIX[1] >> np.uint64(8)
     rank |= frequency[tokens & np.uint64(len(frequency) - 1)].astype(np.uint64) << np.uint64(56)
-    return np.partition(rank, keep - 1)[:keep] if keep < len(rank) else rank
+    return np.sort(np.partition(rank, keep - 1)[:keep] if keep < len(rank) else rank)
 
 
 def similar_sets(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -137,10 +140,11 @@ def _classes(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, np.nda
 
 
 def _shared_tokens(docs: DataFrame, text: str, frequency: np.ndarray, percent: int) -> DataFrame:
-    """First tokens that two classes or more share: (token, class, n, head).
+    """First tokens that two classes or more share: (token, class, n, place, head).
 
-    ``head`` is the smallest class with the token: of texts that are mostly
-    one common passage, the one most like all the others.
+    ``place`` counts the rarer tokens of the class.  ``head`` is the class with
+    the fewest of them, and of those the largest: of texts around one common
+    passage, the one most like all the others.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequency)
 
@@ -160,12 +164,19 @@ def _shared_tokens(docs: DataFrame, text: str, frequency: np.ndarray, percent: i
                 times = [len(f) for f in firsts]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(firsts).view(np.int64)), pa.array(np.repeat(np.array(keys, np.int64), times)),
-                     pa.array(np.repeat(np.array(sizes, np.int32), times))], names=["token", "class", "n"])
+                     pa.array(np.repeat(np.array(sizes, np.int32), times)),
+                     pa.array(np.concatenate([np.arange(k, dtype=np.int32) for k in times]))], names=["token", "class", "n", "place"])
 
-    rows = docs.select(text).mapInArrow(run, "token long, class long, n int")
-    return written(rows.withColumn("head", F.expr("min(struct(n, class)) over (partition by token)"))
-                   .withColumn("last", F.expr("max(struct(n, class)) over (partition by token)"))
-                   .where("head < last").select("token", "class", "n", F.col("head.class").alias("head")).distinct(), "shared-tokens")
+    rows = docs.select(text).mapInArrow(run, "token long, class long, n int, place int")
+    order = "struct(place, -n as size, class)"
+    return written(rows.withColumn("head", F.expr(f"min({order}) over (partition by token)"))
+                   .withColumn("last", F.expr(f"max({order}) over (partition by token)"))
+                   .where("head < last").drop("last").distinct(), "shared-tokens")
+
+
+def _reachable(a: str, size_a: str, b: str, size_b: str, percent: int) -> str:
+    """Whether two sets whose first common token has ``a`` and ``b`` rarer ones before it can be similar enough."""
+    return f"{100 + percent} * least({size_a} - {a}, {size_b} - {b}) >= {percent} * ({size_a} + {size_b})"
 
 
 def _likely(pairs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
@@ -221,18 +232,23 @@ def _verified(pairs: DataFrame, docs: DataFrame, text: str, percent: int) -> Dat
     left, right = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
 
     def make():
-        last = [None, None]
-
-        def sets(value):
-            if last[0] != value:
-                last[:] = value, shingles(value)
-            return last[1]
+        known, size = {}, 0
+
+        def sets(key, value):
+            nonlocal size
+            if key not in known:
+                if size > KNOWN_TOKENS:
+                    known.clear()
+                    size = 0
+                known[key] = shingles(value)
+                size += len(known[key])
+            return known[key]
 
         def run(batches):
             for batch in batches:
                 keep = []
-                for x, y in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()):
-                    keep.append(similar_sets(sets(x), shingles(y), percent))
+                for a, b, x, y in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "text_a", "text_b"))):
+                    keep.append(similar_sets(sets(a, x), sets(b, y), percent))
                 yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
         return run
 
@@ -251,7 +267,9 @@ def groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent:
     members, frequency = _classes(docs, doc_id, text)
     tokens = _shared_tokens(docs, text, frequency, percent)
     firsts = members.where("marks is not null").groupBy("class").agg(F.min("marks").alias("marks"))
-    stars = written(tokens.where("class <> head").select(F.col("head").alias("a"), F.col("class").alias("b")).distinct(), "first-pairs")
+    stars = (tokens.where("class <> head.class").where(_reachable("place", "n", "head.place", "-head.size", percent))
+             .select(F.col("head.class").alias("a"), F.col("class").alias("b")))
+    stars = written(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "first-pairs")
     links = _verified(_likely(stars, firsts, percent), docs, text, percent)
     group = components(links)
 
@@ -263,12 +281,12 @@ def groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent:
     x, y = left.alias("x"), left.alias("y")
     rest = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.class") < F.col("y.class"))
                    & (F.col("x.component") != F.col("y.component")) & F.expr("not coalesce(x.before = y.before, false)")
-                   & F.expr(f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"))
+                   & F.expr(_reachable("x.place", "x.n", "y.place", "y.n", percent)))
             .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct())
-    tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = rest.join(tried, ["a", "b"], "left_anti")
+    rest = rest.join(stars, ["a", "b"], "left_anti")
     more = _verified(_likely(rest, firsts, percent), docs, text, percent)
-    group = components(links.union(more))
+    if not more.isEmpty():
+        group = components(links.union(more))
 
     named = members.drop("marks").join(group, "class", "left").withColumn("component", F.coalesce("component", "class"))
     names = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
