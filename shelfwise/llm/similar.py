@@ -90,9 +90,10 @@ def similar_sets(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def _classes(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, np.ndarray]:
-    """(doc_id, n_shingles, class, marks) per document, and how frequent the tokens of every sketch cell are.
+    """(doc_id, n_shingles, class, marks, copy) per document, and how frequent the tokens of every sketch cell are.
 
-    Marks are left null where the task has given them for the class already.
+    Marks are left null where the task has given them for the class already;
+    ``copy`` is a hash of the whole text.
 
     Each task counts its tokens by hashed cell; the counts of all documents
     are summed by slices of the sketch, whose size is fixed.
@@ -115,14 +116,14 @@ def _classes(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, np.nda
                 keys.append(key)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(firsts, pa.binary()),
-                 pa.nulls(len(keys), pa.int32()), pa.nulls(len(keys), pa.binary())],
-                names=["doc_id", "n_shingles", "class", "marks", "slice", "cells"])
+                 batch.column(2), pa.nulls(len(keys), pa.int32()), pa.nulls(len(keys), pa.binary())],
+                names=["doc_id", "n_shingles", "class", "marks", "copy", "slice", "cells"])
         if seen:
             parts = np.split(cells, 64)
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(64, pa.int64()), pa.nulls(64, pa.int64()), pa.nulls(64, pa.int64()), pa.nulls(64, pa.binary()),
-                 pa.array(range(64), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())],
-                names=["doc_id", "n_shingles", "class", "marks", "slice", "cells"])
+                 pa.nulls(64, pa.int64()), pa.array(range(64), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())],
+                names=["doc_id", "n_shingles", "class", "marks", "copy", "slice", "cells"])
 
     def total(group: pa.Table) -> pa.Table:
         summed = np.zeros(SKETCH_CELLS // 64, np.uint64)
@@ -131,8 +132,8 @@ def _classes(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, np.nda
         levels = (4 * np.log2(summed + 1)).astype(np.uint8)
         return pa.table({"slice": group.column("slice")[:1], "levels": pa.array([levels.tobytes()], pa.binary())})
 
-    found = written(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        run, "doc_id long, n_shingles long, class long, marks binary, slice int, cells binary"), "classes")
+    found = written(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("copy")).mapInArrow(
+        run, "doc_id long, n_shingles long, class long, marks binary, copy long, slice int, cells binary"), "classes")
     levels = (found.where("slice is not null").select("slice", "cells").groupBy("slice")
               .applyInArrow(total, "slice int, levels binary").orderBy("slice").collect())
     frequency = np.frombuffer(b"".join(r["levels"] for r in levels), np.uint8) if levels else np.zeros(SKETCH_CELLS, np.uint8)
@@ -181,23 +182,23 @@ def _reachable(a: str, size_a: str, b: str, size_b: str, percent: int) -> str:
 
 def _likely(pairs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` that share the first token in enough of the random orders."""
-    least = 0.6 * ORDERS * percent / 100
+    least, marked = 0.6 * ORDERS * percent / 100, firsts.select("class", "marks")
 
     def run(batches):
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, ORDERS) for c in ("ma", "mb"))
             yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(1) >= least))
 
-    return written(pairs.join(firsts.toDF("a", "ma"), "a").join(firsts.toDF("b", "mb"), "b")
+    return written(pairs.join(marked.toDF("a", "ma"), "a").join(marked.toDF("b", "mb"), "b")
                    .select("a", "b", "ma", "mb").mapInArrow(run, "a long, b long"), "likely-pairs")
 
 
 def _texts(docs: DataFrame, text: str, classes: DataFrame) -> DataFrame:
-    """(class, text) of the given classes, one text each.
+    """(class, text) of the given classes (class, copy), one text each.
 
     A bitmap of fixed size keeps most other texts out of the shuffle; the join decides.
     """
-    words = (classes.select((F.col("class").bitwiseAND(FILTER_BITS - 1)).alias("bit"))
+    words = (classes.select((F.col("copy").bitwiseAND(FILTER_BITS - 1)).alias("bit"))
              .groupBy((F.col("bit") / 64).cast("int").alias("word"))
              .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits")).toArrow())
     bitmap = np.zeros(FILTER_BITS // 64, np.int64)
@@ -207,28 +208,26 @@ def _texts(docs: DataFrame, text: str, classes: DataFrame) -> DataFrame:
     def run(batches):
         seen = set()
         for batch in batches:
-            keys, texts = [], []
-            for t in batch.column(0).to_pylist():
-                tokens = shingles(t)
-                if len(tokens):
-                    key = xxh3_64_intdigest(tokens.tobytes()) - (1 << 63)
-                    bit = key & (FILTER_BITS - 1)
-                    if key not in seen and int(shared.value[bit >> 6]) >> (bit & 63) & 1:
-                        seen.add(key)
-                        keys.append(key)
-                        texts.append(t)
-            if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(texts, pa.string())], names=["class", "text"])
+            copies = batch.column("copy").to_numpy()
+            bits = copies & (FILTER_BITS - 1)
+            keep = []
+            for i in np.flatnonzero(shared.value[bits >> 6] >> (bits & 63) & 1):
+                if copies[i] not in seen:
+                    seen.add(copies[i])
+                    keep.append(i)
+            if keep:
+                yield batch.take(pa.array(keep, pa.int64()))
 
-    found = docs.select(text).mapInArrow(run, "class long, text string")
-    return written(found.groupBy("class").agg(F.first("text").alias("text")), "compared-texts")
+    found = docs.select(F.xxhash64(text).alias("copy"), F.col(text).alias("text")).mapInArrow(run, "copy long, text string")
+    return written(found.join(classes, "copy").groupBy("class").agg(F.first("text").alias("text")), "compared-texts")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, text: str, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, text: str, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` whose texts are at least ``percent`` similar."""
     if pairs.isEmpty():
         return pairs
-    texts = _texts(docs, text, pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct())
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    texts = _texts(docs, text, firsts.select("class", "copy").join(compared, "class"))
     left, right = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
 
     def make():
@@ -266,11 +265,11 @@ def groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent:
     """
     members, frequency = _classes(docs, doc_id, text)
     tokens = _shared_tokens(docs, text, frequency, percent)
-    firsts = members.where("marks is not null").groupBy("class").agg(F.min("marks").alias("marks"))
+    firsts = members.where("marks is not null").groupBy("class").agg(F.min("marks").alias("marks"), F.min("copy").alias("copy"))
     stars = (tokens.where("class <> head.class").where(_reachable("place", "n", "head.place", "-head.size", percent))
              .select(F.col("head.class").alias("a"), F.col("class").alias("b")))
     stars = written(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "first-pairs")
-    links = _verified(_likely(stars, firsts, percent), docs, text, percent)
+    links = _verified(_likely(stars, firsts, percent), firsts, docs, text, percent)
     group = components(links)
 
     grouped = tokens.join(group, "class", "left").withColumn("component", F.coalesce("component", "class"))
@@ -284,11 +283,11 @@ def groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent:
                    & F.expr(_reachable("x.place", "x.n", "y.place", "y.n", percent)))
             .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct())
     rest = rest.join(stars, ["a", "b"], "left_anti")
-    more = _verified(_likely(rest, firsts, percent), docs, text, percent)
+    more = _verified(_likely(rest, firsts, percent), firsts, docs, text, percent)
     if not more.isEmpty():
         group = components(links.union(more))
 
-    named = members.drop("marks").join(group, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    named = members.drop("marks", "copy").join(group, "class", "left").withColumn("component", F.coalesce("component", "class"))
     names = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(names, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
