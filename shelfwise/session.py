@@ -44,13 +44,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` (or the folder set on the context); when
-    neither is set, uses a folder beside the SQL warehouse and registers it
-    as the checkpoint folder.
+    Reads ``spark.checkpoint.dir`` (or the folder set on the context).  When
+    neither is set, a local session uses a folder beside the SQL warehouse and
+    registers it as the checkpoint folder; on a cluster, whose machines may
+    not share that folder, this is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     root = f"{warehouse.rstrip('/')}/_shelfwise_checkpoints"
     spark.sparkContext.setCheckpointDir(root)
