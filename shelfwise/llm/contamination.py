@@ -9,6 +9,7 @@ that place.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import reduce
 
@@ -72,21 +73,27 @@ def _matcher(items: list[tuple[int, str]], error_rate: float):
         automaton.add_word(piece, (len(piece), places))
     automaton.make_automaton()
 
+    def closest(k: int, text: str, starts: list[int]) -> dict | None:
+        """The best match of item ``k`` around the places where it may start; the first one on ties."""
+        item_id, item = items[k]
+        budget, best, at = edits(item, error_rate), None, 0
+        starts = sorted(starts)
+        while at < len(starts) and not (best and best["distance"] == 0):
+            upto = bisect_right(starts, starts[at] + budget)  # places this close share one check
+            a = max(0, starts[at] - budget)
+            distance, stop = best_match(item, masks[k], text[a:starts[upto - 1] + len(item) + budget])
+            if distance <= budget and (best is None or distance < best["distance"]):
+                best = {"item_id": item_id, "distance": distance, "end": a + stop}
+            at = upto
+        return best
+
     def matches(raw: str | None) -> list[dict]:
-        text, best, seen = normal(raw), {}, {}
+        text, starts = normal(raw), {}
         for end, (size, places) in automaton.iter(text):
             for k, offset in places:
-                item_id, item = items[k]
-                budget = edits(item, error_rate)
-                start = end + 1 - size - offset
-                if k in best and best[k]["distance"] == 0 or start <= seen.get(k, -1):
-                    continue  # found word for word, or this place was part of the last check
-                seen[k] = start + budget
-                a = max(0, start - budget)
-                distance, stop = best_match(item, masks[k], text[a:start + len(item) + 2 * budget])
-                if distance <= budget and (k not in best or distance < best[k]["distance"]):
-                    best[k] = {"item_id": item_id, "distance": distance, "end": a + stop}
-        return sorted(best.values(), key=lambda x: (x["item_id"] is None, x["item_id"]))
+                starts.setdefault(k, []).append(end + 1 - size - offset)
+        found = [m for k, at in starts.items() if (m := closest(k, text, at))]
+        return sorted(found, key=lambda x: (x["item_id"] is None, x["item_id"]))
     return matches
 
 

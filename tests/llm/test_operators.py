@@ -171,6 +171,12 @@ def test_edited_benchmark_items_are_found(spark, rng):
         assert got == {0: [7], 1: [7], 2: [], 3: []}
 
 
+def test_item_at_the_start_of_a_text_without_its_first_word(rng):
+    item = contamination.normal(prose(rng, 40))
+    found = contamination._matcher([(7, item)], 0.1)(item.split(" ", 1)[1])
+    assert [(m["item_id"], m["distance"]) for m in found] == [(7, item.index(" ") + 1)]
+
+
 def test_groups_of_near_copies_match_all_pairs(spark, rng):
     texts = [prose(rng, rng.randint(1, 80)) for _ in range(60)]
     for _ in range(240):
