@@ -3,8 +3,11 @@
 An item of a benchmark may differ from its copy by a share of its length.
 Cut into one piece more than it may have edits, it must keep at least one
 piece unchanged, so an exact search for all pieces finds every copy.  Each hit
-fixes where the copy would lie, and Myers' bit-parallel edit distance checks
-that place.
+fixes where the copy would lie.  Taken in twos, some two pieces have one edit at
+most, so one of them is unchanged and half of the other stands beside it.  Short
+pieces are frequent; this leaves few of their hits.  An edit changes at most
+three of the item's trigrams, so places that lack more of them are left out too,
+and Myers' bit-parallel edit distance checks the others.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from shelfwise.llm.texts import annotate
 
 #: ASCII characters other than letters and digits become spaces.
 EVEN = bytes(i if i > 127 or chr(i).isalnum() else 32 for i in range(256))
-SHORTEST_PIECE = 16
+GRAM = 3
 
 
 def normal(text: str | None) -> str:
@@ -37,8 +40,25 @@ def pieces(item: str, error_rate: float) -> list[tuple[int, str]]:
 
 
 def edits(item: str, error_rate: float) -> int:
-    """Edits allowed in an item: a share of its length, but no piece gets shorter than ``SHORTEST_PIECE``."""
-    return max(0, min(int(len(item) * error_rate), len(item) // SHORTEST_PIECE - 1))
+    """Edits allowed in an item: a share of its length, and always fewer than its characters."""
+    return min(int(len(item) * error_rate), len(item) - 1)
+
+
+def beside(cuts: list[tuple[int, str]], i: int) -> list[tuple[str, int]]:
+    """Halves of the piece that piece ``i`` is paired with, and how far after its start they begin.
+
+    A last piece without a partner has an empty one, which stands everywhere.
+    """
+    if i ^ 1 == len(cuts):
+        return [("", 0)]
+    (offset, _), (start, piece) = cuts[i], cuts[i ^ 1]
+    half = len(piece) // 2
+    return [(piece[:half], start - offset), (piece[half:], start + half - offset)]
+
+
+def grams(text: str) -> set[str]:
+    """The distinct substrings of ``GRAM`` characters."""
+    return set(map("".join, zip(*(text[i:] for i in range(GRAM)))))
 
 
 def best_match(pattern: str, masks: dict[str, int], text: str) -> tuple[int, int]:
@@ -61,14 +81,15 @@ def best_match(pattern: str, masks: dict[str, int], text: str) -> tuple[int, int
 
 def _matcher(items: list[tuple[int, str]], error_rate: float):
     automaton, wanted = ahocorasick.Automaton(), {}
-    masks = []
+    masks, known = [], [grams(text) for _, text in items]
     for k, (_, text) in enumerate(items):
         bits: dict[str, int] = {}
         for i, c in enumerate(text):
             bits[c] = bits.get(c, 0) | 1 << i
         masks.append(bits)
-        for offset, piece in pieces(text, error_rate):
-            wanted.setdefault(piece, []).append((k, offset))
+        cuts = pieces(text, error_rate)
+        for i, (offset, piece) in enumerate(cuts):
+            wanted.setdefault(piece, []).append((k, offset, beside(cuts, i)))
     for piece, places in wanted.items():
         automaton.add_word(piece, (len(piece), places))
     automaton.make_automaton()
@@ -81,17 +102,24 @@ def _matcher(items: list[tuple[int, str]], error_rate: float):
         while at < len(starts) and not (best and best["distance"] == 0):
             upto = bisect_right(starts, starts[at] + budget)  # places this close share one check
             a = max(0, starts[at] - budget)
-            distance, stop = best_match(item, masks[k], text[a:starts[upto - 1] + len(item) + budget])
+            place = text[a:starts[upto - 1] + len(item) + budget]
+            at = upto
+            if len(known[k] - grams(place)) > GRAM * budget:
+                continue
+            distance, stop = best_match(item, masks[k], place)
             if distance <= budget and (best is None or distance < best["distance"]):
                 best = {"item_id": item_id, "distance": distance, "end": a + stop}
-            at = upto
         return best
 
     def matches(raw: str | None) -> list[dict]:
         text, starts = normal(raw), {}
         for end, (size, places) in automaton.iter(text):
-            for k, offset in places:
-                starts.setdefault(k, []).append(end + 1 - size - offset)
+            at = end + 1 - size
+            for k, offset, halves in places:
+                for half, after in halves:
+                    if half in text[max(0, at + after - 1):max(0, at + after + len(half) + 1)]:
+                        starts.setdefault(k, []).append(at - offset)
+                        break
         found = [m for k, at in starts.items() if (m := closest(k, text, at))]
         return sorted(found, key=lambda x: (x["item_id"] is None, x["item_id"]))
     return matches
@@ -119,7 +147,7 @@ def find(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: st
     out; ``end`` counts code points of that form.  The benchmark is a query
     set: it reaches the executors in blocks of ``block_chars`` code points, one
     search of all documents per block.  Null and empty texts and items match
-    nothing; an item under ``2 * SHORTEST_PIECE`` characters must match exactly.
+    nothing; an item may have ``error_rate`` times its length in edits, rounded down.
     """
     spark, found = docs.sparkSession, docs.withColumn("matches", F.expr("array()").cast("array<struct<item_id:bigint,distance:int,end:bigint>>"))
     for block in _blocks(benchmark, item_id, item_text, block_chars):

@@ -177,6 +177,19 @@ def test_item_at_the_start_of_a_text_without_its_first_word(rng):
     assert [(m["item_id"], m["distance"]) for m in found] == [(7, item.index(" ") + 1)]
 
 
+def test_items_are_found_up_to_the_whole_error_rate(rng):
+    for n in (8, 10, 25, 81, 150, 233):
+        for _ in range(12):
+            item = contamination.normal(prose(rng, 60))[:n].strip()
+            changed = list(item)
+            for i in rng.sample(range(len(item)), rng.choice([len(item) // 10, len(item) // 10 + 1])):
+                changed[i] = rng.choice(["", "q", changed[i] + "w"])
+            text = contamination.normal(prose(rng, rng.randint(0, 9)) + " " + "".join(changed) + " " + prose(rng, 9))
+            distance = edit_distance_in(item, text)
+            found = contamination._matcher([(7, item)], 0.1)(text)
+            assert [m["distance"] for m in found] == [distance] * (distance <= len(item) // 10)
+
+
 def test_groups_of_near_copies_match_all_pairs(spark, rng):
     texts = [prose(rng, rng.randint(1, 80)) for _ in range(60)]
     for _ in range(240):
