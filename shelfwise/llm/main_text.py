@@ -6,6 +6,10 @@ entries.  Per page, text length and punctuation are summed by path, divided
 by the number of nodes on it, fused, and smoothed along the page.  Paths over
 the threshold select nodes, and the element that holds them is the article:
 its short lines belong to the text as well.
+
+Tags and labels tell what stands beside an article, such as menus and comments.
+Some pages put such a tag or label around the article itself; there the selected
+text overrules it.
 """
 
 from __future__ import annotations
@@ -32,21 +36,29 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kb
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
           "th": ("td", "th"), "option": ("option",)}
 HOLDERS = frozenset("html body main article section div td table tbody tr".split())
-#: Elements and words in class, id or role that mark what is not the article.
+#: Elements and words in class, id or role that mark what is not the article, unless it stands inside.
 ASIDE_TAGS = frozenset("head nav footer aside form button select dialog menu".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments complementary consent"
     " contentinfo cookie cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice popup"
     " promo promoted related respond search share sharing sidebar signup skip social sponsor sponsored subscribe widget".split())
 
+#: Of these, elements that hold an article only if it is tagged as one, and words for replies, which can outweigh it.
+MENU_TAGS = frozenset("nav footer aside button select dialog menu".split())
+REPLY_WORDS = frozenset("comment comments disqus respond".split())
+
 
 @dataclass
 class Element:
     tag: str
     parent: "Element | None"
     path: str
-    aside: bool
+    marks: frozenset[str]
+    aside: bool = False
     weight: float = 0.0
+    prose: int = 0
+    articles: int = 0
+    mains: int = 0
     children: list = field(default_factory=list)
 
 
@@ -57,20 +69,18 @@ class Node:
     text: str
 
 
-def _is_aside(tag: str, attributes: str, parent: Element) -> bool:
-    if parent.aside or tag in ASIDE_TAGS:
-        return True
-    if tag == "header":
-        return not any(p in parent.path.split("/") for p in ("article", "main"))
-    if tag in ("html", "body", "article", "main") or not attributes:
-        return False
-    words = {w for m in LABEL.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return not words.isdisjoint(ASIDE_WORDS)
+def _marks(tag: str, attributes: str, parent: Element) -> frozenset[str]:
+    """The tag or words that mark an element as not the article."""
+    if tag in ASIDE_TAGS or tag == "header" and not any(p in parent.path.split("/") for p in ("article", "main")):
+        return frozenset((tag,))
+    if tag in ("html", "body", "article", "main", "header") or not attributes:
+        return frozenset()
+    return ASIDE_WORDS.intersection(w for m in LABEL.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()))
 
 
 def text_nodes(html: str) -> tuple[Element, list[Node]]:
     """The root and all text nodes in page order, each with the number of its block."""
-    root = top = Element("", None, "", False)
+    root = top = Element("", None, "", frozenset())
     nodes, block, at, size = [], 0, 0, len(html)
     while at < size:
         m = MARKUP.search(html, at)
@@ -103,7 +113,7 @@ def text_nodes(html: str) -> tuple[Element, list[Node]]:
             open_element = open_element.parent
         if open_element.tag in closed:
             top = open_element.parent
-        child = Element(tag, top, f"{top.path}/{tag}", _is_aside(tag, m[2], top))
+        child = Element(tag, top, f"{top.path}/{tag}", _marks(tag, m[2], top))
         top.children.append(child)
         top = child
     return root, nodes
@@ -124,11 +134,41 @@ def _selected(nodes: list[Node]) -> list[Node]:
     return [n for n, value in zip(nodes, smooth) if value >= least]
 
 
+def _holds_article(element: Element, root: Element) -> bool:
+    """Whether a marked element stands around the article: a tagged one, or most of the selected prose."""
+    least = root.prose if element.marks & REPLY_WORDS else root.prose // 2 + 1
+    most = element.prose >= max(1, least)
+    if element.articles:
+        return most or root.articles == 1
+    return element.mains > 0 or most and not root.articles and not root.mains and element.tag not in MENU_TAGS
+
+
+def _set_asides(root: Element, shown: list[Node]) -> None:
+    """Mark every element that is not the article or part of it."""
+    elements = [root]
+    for element in elements:
+        elements += element.children
+    if not any(e.marks for e in elements):
+        return
+    for n in _selected(shown):
+        if PUNCTUATION.search(n.text):
+            n.owner.prose += len(n.text)
+    for e in reversed(elements[1:]):
+        e.parent.prose += e.prose
+        e.parent.articles += e.articles + (e.tag == "article")
+        e.parent.mains += e.mains + (e.tag == "main")
+    for e in elements[1:]:
+        e.aside = e.parent.aside or bool(e.marks) and not _holds_article(e, root)
+
+
 def main_text(html: str | None) -> str:
     """The article's text: white space inside a block and between blocks becomes one space."""
     root, nodes = text_nodes(html or "")
-    nodes = [n for n in nodes if not n.owner.aside]
     shown = [n for n in nodes if not n.text.isspace()]
+    if shown:
+        _set_asides(root, shown)
+    nodes = [n for n in nodes if not n.owner.aside]
+    shown = [n for n in shown if not n.owner.aside]
     if not shown:
         return ""
     for n in _selected(shown):

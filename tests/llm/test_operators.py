@@ -144,6 +144,18 @@ def test_main_text_of_an_untidy_page():
     assert main_text.main_text(plain) == "One, two. Three, four."
 
 
+def test_main_text_inside_elements_that_look_like_asides():
+    story = "<p>First, a long paragraph of the story.</p><p>Second, one more, with marks.</p>"
+    text = "First, a long paragraph of the story. Second, one more, with marks."
+    menu, replies = "<nav><a>Home</a></nav>", f"<div class='comments'>{'<p>Nice, very nice, thank you, all.</p>' * 9}</div>"
+    for page in (f"<div class='content has-sidebar'><article>{story}</article><div class='sidebar'>Links</div></div>",
+                 f"<div class='content has-sidebar'>{story}</div>", f"<form id=aspnetForm>{menu}<div>{story}</div></form>",
+                 f"<div class='with-banner'><main>{story}</main>{replies}</div>", f"<div>{story}</div>{replies}",
+                 f"<head><title>no</title><body>{menu}{story}"):
+        assert main_text.main_text(menu + page + "<footer>(c) Us, all rights reserved.</footer>") == text
+    assert main_text.main_text(menu + "<div class='menu'><a>About</a></div><footer>(c) Us, all rights reserved.</footer>") == ""
+
+
 def edit_distance_in(pattern, text):
     row = [0] * (len(text) + 1)
     for i, p in enumerate(pattern, 1):
