@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass
-from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -164,14 +163,19 @@ def fit(examples: dict[str, list[str]], plain: list[str]) -> FormatModel:
 def train(docs: DataFrame, text: str = "text", per_kind: int = 300) -> FormatModel:
     """Learn the formats from at most ``per_kind`` distinct values of every kind that occur in ``docs``."""
     def make():
+        seen: set[tuple[str, str]] = set()  # repeats within a task need no shuffle
+
         def values(texts):
             out = []
             for t in texts:
                 spans = base_spans(t) if t else []
                 found = [{"kind": KINDS[k], "word": ASSIGN.match(t, a).group(2) if k == 0 else t[a:b]} for a, k, b in spans]
-                found += [{"kind": "plain", "word": t[a:b]} for a, b in (candidates(t, spans) if t else [])
-                          if crc32(t[a:b].encode()) % 64 == 0]
-                out.append([x for x in found if len(x["word"]) <= 200])
+                found += [{"kind": "plain", "word": t[a:b]} for a, b in (candidates(t, spans) if t else [])]
+                fresh = {(x["kind"], x["word"]): x for x in found if len(x["word"]) <= 200}
+                out.append([x for key, x in fresh.items() if key not in seen])
+                if len(seen) > 200_000:
+                    seen.clear()
+                seen.update(fresh)
             return [out]
         return values
 

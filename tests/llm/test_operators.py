@@ -126,6 +126,17 @@ def test_secrets_and_redaction(spark, rng):
     assert clean[0] == "note 0 [secret] end" and clean[200] == dict(rows)[200]
 
 
+def test_formats_are_learned_from_a_small_table(spark, rng):
+    def value():
+        return "".join(rng.choice("0123456789abcdef") for _ in range(18))
+
+    words = ["".join(rng.choice("aeiournstlg") for _ in range(20)) for _ in range(20)]
+    rows = [(i, f"note password={value()} end") for i in range(60)] + [(100 + i, f"the {w} here") for i, w in enumerate(words)]
+    docs = spark.createDataFrame([*rows, (200, f"loose {value()} here")], "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.secrets] for r in credentials.find(docs, credentials.train(docs)).collect()}
+    assert found[200] == [("format", 6, 24)] and not any(found[100 + i] for i in range(20))
+
+
 def test_automaton_tells_formats_apart(rng):
     keys = ["KEY-" + "".join(rng.choice("0123456789") for _ in range(12)) for _ in range(200)]
     automaton = credentials.Automaton(keys)
