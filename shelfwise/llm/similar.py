@@ -33,6 +33,9 @@ SKETCH_CELLS = 1 << 22
 FILTER_BITS = 1 << 24
 KNOWN_TOKENS = 1 << 22
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
+#: An own odd factor and mask for each random order.
+STEPS, MASKS = np.random.RandomState(7).randint(0, 1 << 32, (2, ORDERS, 1), np.uint32)
+STEPS |= np.uint32(1)
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -57,10 +60,14 @@ def shingles(text: str | None) -> np.ndarray:
 def marks(tokens: np.ndarray) -> bytes:
     """One byte of the first token under each random order."""
     mixed = (tokens * MIX[1] >> np.uint64(32)).astype(np.uint32)
-    steps = (np.arange(1, ORDERS + 1, dtype=np.uint64) * MIX[0] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
     least = np.full(ORDERS, 0xFFFFFFFF, np.uint32)
-    for start in range(0, len(mixed), 4096):
-        np.minimum(least, (steps[:, None] * mixed[None, start:start + 4096]).min(1), out=least)
+    for start in range(0, len(mixed), 1024):
+        hashed = (mixed[None, start:start + 1024] ^ MASKS) * STEPS
+        hashed ^= hashed >> np.uint32(15)
+        hashed *= np.uint32(0x85EBCA6B)
+        hashed ^= hashed >> np.uint32(13)
+        hashed *= STEPS
+        np.minimum(least, hashed.min(1), out=least)
     return (least ^ (least >> np.uint32(8)) ^ (least >> np.uint32(16))).astype(np.uint8).tobytes()
 
 

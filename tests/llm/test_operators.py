@@ -235,6 +235,16 @@ def test_groups_of_near_copies_match_all_pairs(spark, rng):
     assert {r.doc_id for r in similar.one_of_each(docs).collect()} == set(group)
 
 
+def test_random_orders_are_independent():
+    # With factors k * c, a hash that is small along with its product by c comes first in every order.
+    golden, unmix = 0x9E3779B9, pow(int(similar.MIX[1]), -1, 1 << 64)
+    small = next(e for e in range(1, 1 << 22) if e * golden % (1 << 32) < 1 << 22)
+    extra = ((small << 32) * unmix) % (1 << 64)
+    shared = np.random.RandomState(1).randint(0, 1 << 63, 3, np.int64).astype(np.uint64)
+    a, b = (np.frombuffer(similar.marks(x), np.uint8) for x in (shared, np.append(shared, np.uint64(extra))))
+    assert (a == b).mean() > 0.6
+
+
 def test_packed_pieces_restore_every_text(spark, odd):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
