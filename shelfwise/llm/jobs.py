@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import contamination, credentials, language, licenses, main_text, quality, rules, sequences, similar, toxicity
+from shelfwise.llm import (byte_pairs, contamination, credentials, language, licenses, main_text, quality, rules, sequences,
+                           similar, toxicity)
 from shelfwise.llm.texts import fold, read
 
 
@@ -81,3 +82,12 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return similar.groups(read(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and digest of every document's token ids, and a digest of the text decoded from them."""
+    ranks = byte_pairs.ranks_file()
+    ids = byte_pairs.encode(read(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
+    return byte_pairs.decode(ids, ranks).select(
+        "doc_id", F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -1,0 +1,12 @@
+"""Fixtures of the corpus operators' tests."""
+
+from __future__ import annotations
+
+import random
+
+import pytest
+
+
+@pytest.fixture(scope="module")
+def rng():
+    return random.Random(3)
