@@ -149,15 +149,20 @@ def partition_load_report(spark: SparkSession, tables_dir: str, n: int = DEFAULT
     )
 
 
-def balance_bins(shelves: DataFrame, n: int = DEFAULT_BINS) -> DataFrame:
-    """Blended-weight packing into at most n bins: shelf, weight, bin_id, n_bins."""
-    packed = _packed(blended_weights(shelves).select("shelf", "weight"), n)
+def balance_bins(weights: DataFrame, n: int = DEFAULT_BINS, capacity=None) -> DataFrame:
+    """Pack shelves by any weight into at most n bins: shelf, weight, bin_id, n_bins.
+
+    ``weights`` holds (shelf, weight) rows, one or more per shelf.  By default a bin
+    takes as much as the heaviest shelf weighs, which can leave bins unused; with a
+    ``capacity`` of 0 every shelf opens a bin until there are n, and then goes to the
+    lightest, which uses all n and loads them evenly.
+    """
+    packed = _packed(weights.select("shelf", "weight"), n, capacity)
     return assignment_of(packed).join(packed.select("shelf", "weight"), "shelf", "inner")
 
 
-def balance_job(spark: SparkSession, tables_dir: str, n: int = DEFAULT_BINS) -> DataFrame:
-    """Blended weights, packing into at most n bins, and each shelf's rows moved to its bin's partition."""
-    bins = balance_bins(_shelves(spark, tables_dir), n)
+def _balanced(spark: SparkSession, tables_dir: str, n: int, capacity=None) -> DataFrame:
+    bins = balance_bins(weight_blended(spark, tables_dir), n, capacity)
     entries = catalog_read(spark, tables_dir).select("shelf", "pos", "book_id")
     placed = placed_entries(entries, bins.select("shelf", "bin_id"), n)
     observed = placed.groupBy("shelf").agg(F.min("partition").alias("_p"), F.max("partition").alias("_q"))
@@ -170,6 +175,21 @@ def balance_job(spark: SparkSession, tables_dir: str, n: int = DEFAULT_BINS) ->
     )
 
 
+def balance_job(spark: SparkSession, tables_dir: str, n: int = DEFAULT_BINS) -> DataFrame:
+    """Blended weights, packing into at most n bins, and each shelf's rows moved to its bin's partition."""
+    return _balanced(spark, tables_dir, n)
+
+
+def balance_job_full_bins(spark: SparkSession, tables_dir: str, n: int = DEFAULT_BINS) -> DataFrame:
+    """As ``balance_job``, but with all n bins used and evenly loaded: shelf, weight, bin_id, n_bins, partition.
+
+    ``n_bins`` counts the bins that hold a shelf.
+    """
+    placed = _balanced(spark, tables_dir, n, capacity=0)
+    used = placed.select(F.count_distinct("bin_id").cast("int")).scalar()
+    return placed.withColumn("n_bins", used)
+
+
 def pack_per_scope(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:
     """Shelves packed separately within each catalog part file: scope, shelf, weight, bin_id."""
     shelves = _shelves(spark, tables_dir).select("shelf", F.col("source_file").alias("scope"),
@@ -188,7 +208,7 @@ def placement_skew_report(spark: SparkSession, tables_dir: str, n: int = DEFAULT
         F.max("_load").alias("max_load"),
         F.sum("_load").alias("_total"),
     )
-    packed = balance_bins(shelves, n).groupBy("bin_id").agg(F.sum("weight").alias("_load")).agg(
+    packed = balance_bins(blended_weights(shelves), n).groupBy("bin_id").agg(F.sum("weight").alias("_load")).agg(
         F.lit("packed").alias("placement"),
         F.lit(n).cast("int").alias("n_partitions"),
         F.max("_load").alias("max_load"),
