@@ -7,6 +7,7 @@ weights take that value once and never sum it over entries.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -239,28 +240,35 @@ def shelf_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _shelf_statistics(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Term statistics of one whole shelf (all its documents at once)."""
-    all_terms = [t for ts in pdf["terms"] for t in ts]
-    lengths = pdf["n_chars"].dropna()
-    return pd.DataFrame({
-        "shelf": [pdf["shelf"].iloc[0]],
-        "bin_id": [int(pdf["bin_id"].iloc[0])],
-        "n_books": [len(pdf)],
-        "n_terms": [len(all_terms)],
-        "n_distinct_terms": [len(set(all_terms))],
-        "max_chars": [int(lengths.max()) if len(lengths) else 0],
-    })
+SHELF_STATISTICS = "shelf string, bin_id int, n_books bigint, n_terms bigint, n_distinct_terms bigint, max_chars bigint"
+
+
+def _shelf_statistics(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Term statistics of one whole shelf, gathered from one batch of documents after another."""
+    books = n_terms = longest = 0
+    distinct: set[str] = set()
+    for batch in batches:
+        books += len(batch)
+        for shelf_terms in batch["terms"].dropna():
+            n_terms += len(shelf_terms)
+            distinct.update(shelf_terms)
+        lengths = batch["n_chars"].dropna()
+        longest = max(longest, int(lengths.max()) if len(lengths) else 0)
+    bin_id, shelf = key
+    yield pd.DataFrame({"shelf": [shelf], "bin_id": [bin_id], "n_books": [books], "n_terms": [n_terms],
+                        "n_distinct_terms": [len(distinct)], "max_chars": [longest]})
+
+
+def shelf_statistics(placed: DataFrame) -> DataFrame:
+    """Shelf-level term statistics of documents (shelf, text, bin_id), computed where they were placed."""
+    docs = placed.select("shelf", "bin_id", terms("text").alias("terms"), F.length("text").cast("bigint").alias("n_chars"))
+    return run_per_group(docs, "shelf", _shelf_statistics, SHELF_STATISTICS)
 
 
 def apply_per_group(spark: SparkSession, tables_dir: str, n: int = DEFAULT_BINS) -> DataFrame:
     """Shelf-level term statistics computed once per whole shelf on its packed partition."""
-    docs = documents(spark, tables_dir).select(
-        "shelf", terms("text").alias("terms"), F.length("text").cast("bigint").alias("n_chars")
-    )
-    placed = place_by_bin(attach_bins(docs, bin_assignment(spark, tables_dir, n), "shelf", n), n)
-    schema = "shelf string, bin_id int, n_books bigint, n_terms bigint, n_distinct_terms bigint, max_chars bigint"
-    return run_per_group(placed, "shelf", _shelf_statistics, schema)
+    docs = documents(spark, tables_dir).select("shelf", "text")
+    return shelf_statistics(place_by_bin(attach_bins(docs, bin_assignment(spark, tables_dir, n), "shelf", n), n))
 
 
 # Reference SQL (DuckDB) over views named after the input tables.

@@ -25,8 +25,21 @@ IDS_PREFIX = "shelf_ids/"
 _WS = r"[\s,]"
 # A double-quoted string with backslash escapes (possessive, so no backtracking blow-up).
 STRING = r'"(?:[^"\\]++|\\.)*+"'
-# A markup node such as {:tag :i, :attrs nil, :content ("...")}, nested maps one level deep.
-NODE = r'\{(?:[^{}"]++|' + STRING + r'|\{(?:[^{}"]++|' + STRING + r')*+\})*+\}'
+# Maps that may stand inside each other in one title, a markup node taking two levels per tag;
+# a line with deeper ones is quarantined.
+NODE_DEPTH = 32
+
+
+def _nested_maps(plain: str, string: str, possessive: str) -> str:
+    """Pattern of a map whose braces balance; it grows by one map per level."""
+    node = ""
+    for _ in range(NODE_DEPTH):
+        node = rf"\{{(?:{plain}|{string}{node and '|' + node})*{possessive}\}}"
+    return node
+
+
+# A markup node such as {:tag :i, :attrs {:class "x"}, :content ("...")}.
+NODE = _nested_maps(r'[^{}"]++', STRING, "+")
 # One manifest entry: [[ID TITLE] URL]; groups: 1 id, 2 title (string or node), 3 url string.
 ENTRY = (
     rf"\[{_WS}*\[{_WS}*(\d+){_WS}*({STRING}|{NODE}){_WS}*\]{_WS}*({STRING}){_WS}*\]"
@@ -58,7 +71,7 @@ def decode_string(quoted: Column) -> Column:
 
 def title_of(raw: Column) -> Column:
     """A title is a string, or a node whose title is the first string of its content."""
-    node_string = F.regexp_extract(raw, NODE_TITLE, 1)
+    node_string = F.regexp_extract(F.regexp_replace(raw, rf":attrs{_WS}*{NODE}", ""), NODE_TITLE, 1)
     return F.when(raw.startswith('"'), decode_string(raw)).otherwise(decode_string(node_string))
 
 
@@ -216,7 +229,7 @@ def ids_quarantine(lines: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB, RE2 regular expressions) for the catalog readers, over a
 # view named catalog_lines.  Used to cross-check the Spark readers.
 _SQL_STRING = r'"(?:[^"\\]|\\.)*"'
-_SQL_NODE = r'\{(?:[^{}"]|' + _SQL_STRING + r'|\{(?:[^{}"]|' + _SQL_STRING + r')*\})*\}'
+_SQL_NODE = r'\{(?:[^{}"]|' + _SQL_STRING + r'|\{(?:[^{}"]|' + _SQL_STRING + r')*\})*\}'  # two levels, as the shipped lines have
 _SQL_ENTRY = (r'\[[\s,]*\[[\s,]*(\d+)[\s,]*(' + _SQL_STRING + '|' + _SQL_NODE + r')[\s,]*\][\s,]*('
               + _SQL_STRING + r')[\s,]*\]')
 _SQL_MANIFEST_LINE = (r'(?s)^[\s,]*\[[\s,]*(' + _SQL_STRING + r')[\s,]*\{[\s,]*:ebooks[\s,]*\((.*)\)[\s,]*'

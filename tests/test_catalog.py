@@ -64,3 +64,13 @@ def test_titles_decode_like_brute_force(spark):
     got = [r["title"] for r in as_dicts(cat.catalog_entries(lines), sort_by=["pos"])]
     want = [t for _, t, _ in brute.parse_manifest(ODD_LINES[0][2])[2]]
     assert got == want == ['A "quoted" \\ title\nA Sequel', "Node title"]
+
+
+def test_titles_with_markup_in_markup(spark):
+    # Made-up titles with tags inside tags; the title is the text, not an attribute.
+    inner = '"Deep"'
+    for tag in ("b", "i", "span", "u"):
+        inner = f'{{:tag :{tag}, :attrs {{:class "x{tag}", :style {{:a "1"}}}}, :content ({inner} "rest")}}'
+    line = f'["S" {{:ebooks ([[17 {inner}] "http://m/1/17/17.txt"] [[5 "Plain"] "http://m/0/5/5.txt"]), :size 9}}]'
+    lines = spark.createDataFrame([(1, "ebook_manifest/part-00000", line)], "line_id long, source_file string, line string")
+    assert [(r["book_id"], r["title"]) for r in cat.catalog_entries(lines).orderBy("pos").collect()] == [(17, "Deep"), (5, "Plain")]
