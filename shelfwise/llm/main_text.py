@@ -15,7 +15,7 @@ text overrules it.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -23,7 +23,10 @@ from pyspark.sql import DataFrame
 
 from shelfwise.llm.texts import annotate
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|</?([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+MARKUP = re.compile(r"<!--|<[!?]|</?([a-zA-Z][^\s/>]*)")
+#: One attribute: a name, which may hold stray quotes, and perhaps a sign before its value.
+ATTRIBUTE = re.compile(r"[\s/]*(?:[^\s/>][^\s/>=]*\s*(=\s*)?)?")
+UNQUOTED = re.compile(r"[^\s>]*")
 LABEL = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?、。，]")
 
@@ -52,8 +55,10 @@ REPLY_WORDS = frozenset("comment comments disqus respond".split())
 class Element:
     tag: str
     parent: "Element | None"
-    path: str
+    path: int  # the same for elements with the same tags from the root
     marks: frozenset[str]
+    in_article: bool = False
+    inside: bool = False
     aside: bool = False
     weight: float = 0.0
     prose: int = 0
@@ -61,6 +66,9 @@ class Element:
     mains: int = 0
     children: list = field(default_factory=list)
 
+    def __post_init__(self):
+        self.in_article = self.tag in ("article", "main") or self.parent is not None and self.parent.in_article
+
 
 @dataclass
 class Node:
@@ -71,17 +79,42 @@ class Node:
 
 def _marks(tag: str, attributes: str, parent: Element) -> frozenset[str]:
     """The tag or words that mark an element as not the article."""
-    if tag in ASIDE_TAGS or tag == "header" and not any(p in parent.path.split("/") for p in ("article", "main")):
+    if tag in ASIDE_TAGS or tag == "header" and not parent.in_article:
         return frozenset((tag,))
     if tag in ("html", "body", "article", "main", "header") or not attributes:
         return frozenset()
     return ASIDE_WORDS.intersection(w for m in LABEL.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()))
 
 
-def text_nodes(html: str) -> tuple[Element, list[Node]]:
-    """The root and all text nodes in page order, each with the number of its block."""
-    root = top = Element("", None, "", frozenset())
+def _tag_end(html: str, at: int) -> int:
+    """Where the tag whose name ends at ``at`` is over; one without an end takes the rest of the page.
+
+    A quoted value may hold anything, but the tag must go on properly after it.
+    Otherwise its end quote is missing, and it is read like a value without quotes.
+    """
+    while at < len(html) and html[at] != ">":
+        m = ATTRIBUTE.match(html, at)
+        at = max(m.end(), at + (m.end() == at))
+        if m[1]:
+            close = html.find(html[at], at + 1) if html[at:at + 1] in ("'", '"') else -1
+            whole = close > 0 and (close + 1 == len(html) or html[close + 1] in " \t\n\r\f/>")
+            at = close + 1 if whole else UNQUOTED.match(html, at).end()
+    return at + 1
+
+
+def text_nodes(html: str) -> tuple[list[Element], list[Node]]:
+    """All elements, parents first, and all text nodes in page order, each with the number of its block."""
+    root = top = Element("", None, 0, frozenset())
+    elements, paths, still_open = [root], {}, Counter()
     nodes, block, at, size = [], 0, 0, len(html)
+
+    def close(upto: Element) -> Element:
+        element = top
+        while element is not upto.parent:
+            still_open[element.tag] -= 1
+            element = element.parent
+        return element
+
     while at < size:
         m = MARKUP.search(html, at)
         start = m.start() if m else size
@@ -89,17 +122,20 @@ def text_nodes(html: str) -> tuple[Element, list[Node]]:
             nodes.append(Node(top, block, unescape(html[at:start])))
         if not m:
             break
-        at = m.end()
         if not m[1]:
+            end = html.find("-->" if m[0] == "<!--" else ">", m.end())
+            at = size if end < 0 else end + (3 if m[0] == "<!--" else 1)
             continue
+        at = _tag_end(html, m.end())
         tag = m[1].lower()
         if tag not in INLINE:
             block += 1
         if m[0][1] == "/":
-            open_element = top
-            while open_element.parent and open_element.tag != tag:
-                open_element = open_element.parent
-            top = open_element.parent or top
+            if still_open[tag]:
+                open_element = top
+                while open_element.tag != tag:
+                    open_element = open_element.parent
+                top = close(open_element)
             continue
         if tag in VOID:
             continue
@@ -108,15 +144,19 @@ def text_nodes(html: str) -> tuple[Element, list[Node]]:
             at = end.end() if end else size
             continue
         closed = CLOSES.get(tag) or (() if tag in INLINE else ("p",))
-        open_element = top
-        while open_element.tag not in closed and (open_element.tag in INLINE or open_element.tag == "p"):
-            open_element = open_element.parent
-        if open_element.tag in closed:
-            top = open_element.parent
-        child = Element(tag, top, f"{top.path}/{tag}", _marks(tag, m[2], top))
+        if any(still_open[t] for t in closed):
+            open_element = top
+            while open_element.tag not in closed and (open_element.tag in INLINE or open_element.tag == "p"):
+                open_element = open_element.parent
+            if open_element.tag in closed:
+                top = close(open_element)
+        path = paths.setdefault((top.path, tag), len(paths) + 1)
+        child = Element(tag, top, path, _marks(tag, html[m.end():at - 1], top))
         top.children.append(child)
+        elements.append(child)
+        still_open[tag] += 1
         top = child
-    return root, nodes
+    return elements, nodes
 
 
 def _selected(nodes: list[Node]) -> list[Node]:
@@ -143,11 +183,8 @@ def _holds_article(element: Element, root: Element) -> bool:
     return element.mains > 0 or most and not root.articles and not root.mains and element.tag not in MENU_TAGS
 
 
-def _set_asides(root: Element, shown: list[Node]) -> None:
+def _set_asides(elements: list[Element], shown: list[Node]) -> None:
     """Mark every element that is not the article or part of it."""
-    elements = [root]
-    for element in elements:
-        elements += element.children
     if not any(e.marks for e in elements):
         return
     for n in _selected(shown):
@@ -158,36 +195,34 @@ def _set_asides(root: Element, shown: list[Node]) -> None:
         e.parent.articles += e.articles + (e.tag == "article")
         e.parent.mains += e.mains + (e.tag == "main")
     for e in elements[1:]:
-        e.aside = e.parent.aside or bool(e.marks) and not _holds_article(e, root)
+        e.aside = e.parent.aside or bool(e.marks) and not _holds_article(e, elements[0])
 
 
 def main_text(html: str | None) -> str:
     """The article's text: white space inside a block and between blocks becomes one space."""
-    root, nodes = text_nodes(html or "")
+    elements, nodes = text_nodes(html or "")
     shown = [n for n in nodes if not n.text.isspace()]
     if shown:
-        _set_asides(root, shown)
+        _set_asides(elements, shown)
     nodes = [n for n in nodes if not n.owner.aside]
     shown = [n for n in shown if not n.owner.aside]
     if not shown:
         return ""
     for n in _selected(shown):
-        element = n.owner
-        while element:
-            element.weight += len(n.text)
-            element = element.parent
-    article = root
+        n.owner.weight += len(n.text)
+    for element in reversed(elements[1:]):
+        element.parent.weight += element.weight
+    article = elements[0]
     while article.tag != "article":
         inner = [c for c in article.children if c.tag in HOLDERS and c.weight >= 0.9 * article.weight]
         if len(inner) != 1 or any(c.tag in ("h1", "h2", "p") and not c.aside for c in article.children):
             break
         article = inner[0]
     blocks: dict[int, list[str]] = defaultdict(list)
+    for element in elements:
+        element.inside = element is article or element.parent is not None and element.parent.inside
     for n in nodes:
-        element = n.owner
-        while element and element is not article:
-            element = element.parent
-        if element:
+        if n.owner.inside:
             blocks[n.block].append(n.text)
     return " ".join(" ".join(" ".join("".join(parts).split()) for parts in blocks.values()).split())
 

@@ -10,6 +10,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from time import process_time
 
 import numpy as np
 import pytest
@@ -167,6 +168,21 @@ def test_main_text_inside_elements_that_look_like_asides():
     assert main_text.main_text(menu + "<div class='menu'><a>About</a></div><footer>(c) Us, all rights reserved.</footer>") == ""
 
 
+@pytest.mark.parametrize("link", [
+    "<a title=\"5\" tall\" href=\"x\">link</a>", "<a href=\"x>link</a>", "<a href=\"x>link</a><a href=\"y\"></a>",
+    "<a title='a > b'>link</a>", "<a data-x=\"<b>hi</b>\">link</a>", "<a title=a'b>link</a>", "<!-- <p> > -->link"])
+def test_stray_and_missing_quotes_leave_no_markup(link):
+    assert main_text.main_text(f"<div><p>First, a long paragraph.</p><p>And {link} here, one more.</p></div>") == (
+        "First, a long paragraph. And link here, one more.")
+
+
+@pytest.mark.parametrize("part", ["<font size=2>a, b. ", "<a ", "< ", "<a href=\"x ", "</b>", "<div>x, y. ", "<p><font>a</i>"])
+def test_untidy_pages_take_time_in_proportion(part):
+    started = process_time()
+    main_text.main_text(part * (1_000_000 // len(part)))
+    assert process_time() - started < 20
+
+
 def edit_distance_in(pattern, text):
     row = [0] * (len(text) + 1)
     for i, p in enumerate(pattern, 1):
