@@ -7,6 +7,7 @@ still holds it; a segment tree indexed by room finds that window.
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from base64 import b64decode
@@ -25,10 +26,13 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 END = 0
 
 
-def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The byte-pair encoding of a file with one base64 token and its rank per line."""
+def encoding(ranks: bytes, added: dict[str, int] | None = None) -> tiktoken.Encoding:
+    """The byte-pair encoding of a file with one base64 token and its rank per line.
+
+    ``added`` tokens stand for their text as a whole, wherever it occurs.
+    """
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, special_tokens={},
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, special_tokens=added or {},
                              mergeable_ranks={b64decode(token): int(rank) for token, rank in pairs})
 
 
@@ -79,7 +83,16 @@ def best_fit(lengths: list[int], width: int) -> list[tuple[int, int]]:
     return out
 
 
-def cut(docs: DataFrame, ranks: bytes, text: str = "text", width: int = 1024) -> DataFrame:
+def added_tokens(path: str) -> dict[str, int]:
+    """Tokens that the tokenizer file beside a rank file adds to its vocabulary; none without such a file."""
+    beside = os.path.splitext(path)[0] + ".json"
+    if not os.path.exists(beside):
+        return {}
+    with open(beside, encoding="utf-8") as f:
+        return {token["content"]: token["id"] for token in json.load(f)["added_tokens"]}
+
+
+def cut(docs: DataFrame, ranks: bytes, text: str = "text", width: int = 1024, added: dict[str, int] | None = None) -> DataFrame:
     """Documents as pieces of at most ``width`` tokens: full windows, then the rest.
 
     Replaces ``text`` by start, length, ids_crc32, doc_tokens and ``turn``, the
@@ -89,11 +102,11 @@ def cut(docs: DataFrame, ranks: bytes, text: str = "text", width: int = 1024) ->
     fields = "start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint,turn:bigint"
 
     def make():
-        encode, turn = encoding(shared.value).encode_ordinary, TaskContext.get().partitionId()
+        encode, turn = encoding(shared.value, added).encode, TaskContext.get().partitionId()
 
         def pieces(value):
             nonlocal turn
-            ids = array("I", encode(value or "") + [END]).tobytes()
+            ids = array("I", encode(value or "", allowed_special="all") + [END]).tobytes()
             total, out = len(ids) // 4, []
             for start in range(0, total, width):
                 part = ids[4 * start:4 * (start + width)]
@@ -113,11 +126,13 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, file: str = "byte_bp
     Adds sequence_id and offset to the columns of ``cut``.  Pieces are dealt
     out by turns to groups of about ``group_pieces``, each packed in a task of
     its own from lengths alone; a group leaves a few sequences part empty,
-    which its size makes negligible.  ``tokenizer_dir`` defaults to the
-    environment variable TOKENIZER_DIR.
+    which its size makes negligible.  Pieces of one length are placed in the order
+    in which they were cut.  Columns named like an added one are replaced.
+    ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
     """
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], file), "rb") as f:
-        pieces = written(cut(docs, f.read(), text, width), "pieces")
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], file)
+    with open(path, "rb") as f:
+        pieces = written(cut(docs.drop("sequence_id", "offset"), f.read(), text, width, added_tokens(path)), "pieces")
     groups = max(1, -(-pieces.count() // group_pieces))
 
     schema = pieces.drop("turn").schema.add("sequence_id", "long").add("offset", "long")

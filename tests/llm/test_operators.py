@@ -263,10 +263,11 @@ def test_random_orders_are_independent():
 
 def test_packed_pieces_restore_every_text(spark, odd):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    docs = odd.dropDuplicates(["doc_id"]).cache()
+    marked = spark.createDataFrame([(900, "one<|endoftext|> two <|endoftext|>"), (901, "<|endoftext|")], "doc_id long, text string")
+    docs = odd.dropDuplicates(["doc_id"]).select("doc_id", "text").union(marked).withColumns(
+        {"offset": F.lit("x"), "sequence_id": F.lit("y")}).cache()
     texts = {r.doc_id: r.text for r in docs.collect()}
-    pieces = sequences.pack(docs.select("doc_id", "text")).toPandas()
+    pieces = sequences.pack(docs).toPandas()
     for doc_id, group in pieces.dropna().groupby("doc_id"):
         ids = tokenizer.encode(texts[doc_id] or "", add_special_tokens=False).ids + [0]
         at = 0
