@@ -22,7 +22,7 @@ PHRASES: tuple[tuple[str, str], ...] = (
     ("cc-by-nc", "cc by nc"),
 )
 
-#: Passages of license texts and notices, which may be quoted with small changes.
+#: Passages of license texts and notices, which may be quoted with small changes; at most 64 places each.
 PASSAGES: tuple[tuple[str, str], ...] = (
     ("gpl-3", "licensed under the gnu general public license version 3"),
     ("gpl", "redistribute it and or modify it under the terms of the gnu general public license"),
@@ -69,15 +69,15 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", slack: int
                      (F.col("at") - F.col("place")).alias("diagonal")).distinct())
     template = ["doc_id", "text_hash", "template", "label", "exact", "n_grams"]
     lines = votes.groupBy(*template, "diagonal").agg(
-        F.count("*").alias("n"), F.min("at").alias("first_word"), (F.max("at") + GRAM).alias("end_word"))
+        F.bit_or(F.expr("shiftleft(1L, place)")).alias("places"), F.min("at").alias("first_word"), (F.max("at") + GRAM).alias("end_word"))
     along = Window.partitionBy("doc_id", "text_hash", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal", 1, -1 << 30).over(along) > slack)
     spans = (lines.withColumn("new", apart.cast("int")).withColumn("span", F.sum("new").over(along))
              .groupBy(*template, "span")
-             .agg(F.sum("n").alias("n"), F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word")))
-    cover = F.least(F.lit(1.0), F.col("n") / F.col("n_grams"))
-    return (spans.withColumn("cover", cover)
-            .where(F.when(F.col("exact"), F.col("n") == F.col("n_grams")).otherwise(F.col("cover") >= min_cover))
+             .agg(F.bit_or("places").alias("places"), F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word")))
+    # A template place counts once, however often its words are repeated.
+    return (spans.withColumn("cover", F.bit_count("places") / F.col("n_grams"))
+            .where(F.col("cover") >= F.when(F.col("exact"), 1.0).otherwise(min_cover))
             .select("doc_id", "text_hash", "label", "exact", "first_word", "end_word", "cover"))
 
 

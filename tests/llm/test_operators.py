@@ -102,11 +102,11 @@ def test_ablation_counts_by_rule(spark):
 def test_license_phrases_and_passages(spark):
     mit = dict(licenses.PASSAGES)["mit"].split()
     texts = ["x Under the MIT-License, under the mit license", "cc by nc and Apache License, Version 2.0",
-             " ".join(mit[:9] + ["new", "words"] + mit[9:]), "the mit under license", None]
+             " ".join(mit[:9] + ["new", "words"] + mit[9:]), "the mit under license", None, "the gnu general " * 7]
     got = licenses.summarise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert [(r.n_base, r.first_word, r.last_word, r.base_labels) for r in got] == [
-        (2, 1, 5, "mit"), (2, 0, 4, "apache-2,cc-by-nc"), (0, None, None, ""), (0, None, None, ""), (0, None, None, "")]
-    assert [r.labels for r in got][2:] == ["mit", "", ""]
+        (2, 1, 5, "mit"), (2, 0, 4, "apache-2,cc-by-nc"), (0, None, None, ""), (0, None, None, ""), (0, None, None, ""), (0, None, None, "")]
+    assert [r.labels for r in got][2:] == ["mit", "", "", ""] and got[5].score == 0
 
 
 def test_secrets_and_redaction(spark, rng):
