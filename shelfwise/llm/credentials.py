@@ -151,9 +151,9 @@ class FormatModel:
 
 
 def fit(examples: dict[str, list[str]], plain: list[str]) -> FormatModel:
-    """One automaton per kind of credential with ten examples or more, and one for ordinary tokens."""
+    """One automaton per kind of credential that has examples, and one for ordinary tokens."""
     formats = []
-    for words in (w for _, w in sorted(examples.items()) if len(w) >= 10):
+    for words in (w for _, w in sorted(examples.items()) if w):
         automaton = Automaton(words)
         scores = sorted(map(automaton.likelihood, words))
         formats.append((automaton, scores[len(scores) // 20]))
