@@ -25,6 +25,8 @@ from shelfwise.llm.texts import annotate
 #: ASCII characters other than letters and digits become spaces.
 EVEN = bytes(i if i > 127 or chr(i).isalnum() else 32 for i in range(256))
 GRAM = 3
+#: Shorter items, such as one-word answers, occur in texts that never saw the benchmark.
+MIN_CHARS = 20
 
 
 def normal(text: str | None) -> str:
@@ -56,6 +58,11 @@ def beside(cuts: list[tuple[int, str]], i: int) -> list[tuple[str, int]]:
     return [(piece[:half], start - offset), (piece[half:], start + half - offset)]
 
 
+def short_items(benchmark: DataFrame, text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
+    """The items that ``find`` leaves out, because texts hold so few characters by chance."""
+    return benchmark.where(F.coalesce(F.length(F.trim(F.regexp_replace(F.lower(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))), F.lit(0)) < min_chars)
+
+
 def grams(text: str) -> set[str]:
     """The distinct substrings of ``GRAM`` characters."""
     return set(map("".join, zip(*(text[i:] for i in range(GRAM)))))
@@ -107,6 +114,8 @@ def _matcher(items: list[tuple[int, str]], error_rate: float):
             if len(known[k] - grams(place)) > GRAM * budget:
                 continue
             distance, stop = best_match(item, masks[k], place)
+            if not budget and f" {item} " not in f" {text} ":
+                return None
             if distance <= budget and (best is None or distance < best["distance"]):
                 best = {"item_id": item_id, "distance": distance, "end": a + stop}
         return best
@@ -125,11 +134,11 @@ def _matcher(items: list[tuple[int, str]], error_rate: float):
     return matches
 
 
-def _blocks(benchmark: DataFrame, item_id: str, text: str, block_chars: int) -> Iterator[list[tuple[int, str]]]:
+def _blocks(benchmark: DataFrame, item_id: str, text: str, block_chars: int, min_chars: int) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for row in benchmark.select(item_id, text).toLocalIterator():
         item = normal(row[text])
-        if item:
+        if len(item) >= max(1, min_chars):
             block.append((row[item_id], item))
             size += len(item)
         if size >= block_chars:
@@ -140,7 +149,8 @@ def _blocks(benchmark: DataFrame, item_id: str, text: str, block_chars: int) ->
 
 
 def find(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
-         item_text: str = "text", error_rate: float = 0.1, block_chars: int = 5_000_000) -> DataFrame:
+         item_text: str = "text", error_rate: float = 0.1, block_chars: int = 5_000_000,
+         min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with ``text`` kept and ``matches`` added: (item_id, distance, end) of each item found.
 
     Texts are compared in lower case with punctuation and white space evened
@@ -148,9 +158,11 @@ def find(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: st
     set: it reaches the executors in blocks of ``block_chars`` code points, one
     search of all documents per block.  Null and empty texts and items match
     nothing; an item may have ``error_rate`` times its length in edits, rounded down.
+    One too short for an edit must stand between word borders, and items under
+    ``min_chars`` are left out; ``short_items`` lists them.
     """
     spark, found = docs.sparkSession, docs.withColumn("matches", F.expr("array()").cast("array<struct<item_id:bigint,distance:int,end:bigint>>"))
-    for block in _blocks(benchmark, item_id, item_text, block_chars):
+    for block in _blocks(benchmark, item_id, item_text, block_chars, min_chars):
         shared = spark.sparkContext.broadcast(block)
 
         def make(shared=shared):

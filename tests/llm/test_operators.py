@@ -138,6 +138,16 @@ def test_formats_are_learned_from_a_small_table(spark, rng):
     assert found[200] == [("format", 6, 24)] and not any(found[100 + i] for i in range(20))
 
 
+def test_three_examples_give_a_format(rng):
+    def value():
+        return "KEY-" + "".join(rng.choice("0123456789") for _ in range(12))
+
+    ordinary = ["".join(rng.choice("aeiournstlg") for _ in range(20)) for _ in range(60)]
+    model = credentials.fit({"assign": [value() for _ in range(3)]}, ordinary)
+    assert len(model.formats) == 1 and sum(model.is_secret(value()) for _ in range(50)) > 10
+    assert not any(model.is_secret(word) for word in ordinary)
+
+
 def test_automaton_tells_formats_apart(rng):
     keys = ["KEY-" + "".join(rng.choice("0123456789") for _ in range(12)) for _ in range(200)]
     automaton = credentials.Automaton(keys)
@@ -216,6 +226,15 @@ def test_item_at_the_start_of_a_text_without_its_first_word(rng):
     assert [(m["item_id"], m["distance"]) for m in found] == [(7, item.index(" ") + 1)]
 
 
+def test_short_items_need_word_borders(spark):
+    docs = spark.createDataFrame([(1, "We know all parishes."), (2, "No, Paris!")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "no"), (2, "paris"), (3, None), (4, "a passage that is long enough")], "item_id long, text string")
+    found = {r.doc_id: [m.item_id for m in r.matches] for r in contamination.find(docs, items, min_chars=1).collect()}
+    assert found == {1: [], 2: [1, 2]}
+    assert not any(r.matches for r in contamination.find(docs, items).collect())
+    assert sorted(r.item_id for r in contamination.short_items(items).collect()) == [1, 2, 3]
+
+
 def test_items_are_found_up_to_the_whole_error_rate(rng):
     for n in (8, 10, 25, 81, 150, 233):
         for _ in range(12):
@@ -224,7 +243,7 @@ def test_items_are_found_up_to_the_whole_error_rate(rng):
             for i in rng.sample(range(len(item)), rng.choice([len(item) // 10, len(item) // 10 + 1])):
                 changed[i] = rng.choice(["", "q", changed[i] + "w"])
             text = contamination.normal(prose(rng, rng.randint(0, 9)) + " " + "".join(changed) + " " + prose(rng, 9))
-            distance = edit_distance_in(item, text)
+            distance = edit_distance_in(item, text) if len(item) >= 10 else int(f" {item} " not in f" {text} ")
             found = contamination._matcher([(7, item)], 0.1)(text)
             assert [m["distance"] for m in found] == [distance] * (distance <= len(item) // 10)
 
