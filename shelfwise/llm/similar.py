@@ -3,17 +3,19 @@
 Texts with equal shingle sets form a class, and only classes are compared.
 Two sets can reach the threshold only if they share one of their first tokens
 under every global order of the tokens.  One order, from rare to frequent,
-makes the candidate pairs.  Then many random orders are intersected, each
-with the very first token only: sets of similarity s agree on it in a share s
-of the orders.  Pairs that agree in too few are left out before any text is
-fetched; a pair at the threshold fails this with a chance below 1e-11.
+makes the candidate pairs.  Before any text is fetched, a bitmap with the parity
+of the tokens in each hashed cell bounds the difference of two sets from below,
+which leaves out most pairs that differ too much.  The others must share one of
+their first tokens under every further order as well, and are then compared in
+full.  None of these filters can lose a link.
 
 Groups of near copies would make pairs by the square of their size.  So the
 classes that share a first token are first compared with one of them alone, the
 one with the fewest rarer tokens.  Most of a group is connected by that; pairs
 are made only between classes that are still unconnected, which loses no link
 that joins two groups.  The rarer tokens before the first common one cannot be
-common, so they bound the similarity of a pair before it is made.
+common, so they bound the similarity of a pair: a small set with many of them meets no
+other, and the rest meet only sets of a size within reach.
 """
 
 from __future__ import annotations
@@ -28,15 +30,14 @@ from shelfwise.llm.components import components
 from shelfwise.llm.texts import annotate, written
 
 SHINGLE = 5
-ORDERS = 128
+#: Further global orders, each by a hash of its own.
+ORDERS = 3
+#: Sets whose sizes differ by at most this factor are in one band.
+BAND = 1.05
 SKETCH_CELLS = 1 << 22
 FILTER_BITS = 1 << 24
 KNOWN_TOKENS = 1 << 22
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
-#: An own odd factor and mask for each random order.
-STEPS, MASKS = np.random.RandomState(7).randint(0, 1 << 32, (2, ORDERS, 1), np.uint32)
-STEPS |= np.uint32(1)
-
 
 def shingles(text: str | None) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the five-word shingles of a text.
@@ -57,18 +58,25 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(out ^ (out >> np.uint64(32)))
 
 
-def marks(tokens: np.ndarray) -> bytes:
-    """One byte of the first token under each random order."""
-    mixed = (tokens * MIX[1] >> np.uint64(32)).astype(np.uint32)
-    least = np.full(ORDERS, 0xFFFFFFFF, np.uint32)
-    for start in range(0, len(mixed), 1024):
-        hashed = (mixed[None, start:start + 1024] ^ MASKS) * STEPS
-        hashed ^= hashed >> np.uint32(15)
-        hashed *= np.uint32(0x85EBCA6B)
-        hashed ^= hashed >> np.uint32(13)
-        hashed *= STEPS
-        np.minimum(least, hashed.min(1), out=least)
-    return (least ^ (least >> np.uint32(8)) ^ (least >> np.uint32(16))).astype(np.uint8).tobytes()
+def parities(tokens: np.ndarray) -> bytes:
+    """A bitmap of two to four cells per token: whether a cell has an odd number of them."""
+    cells = 8 << max(0, (len(tokens) - 1).bit_length() - 2)
+    mixed = (tokens * MIX[1] >> np.uint64(32)).astype(np.int64) & (cells - 1)
+    return np.packbits((np.bincount(mixed, minlength=cells) & 1).astype(np.uint8)).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """The least number of tokens that are in one of two sets only, from their bitmaps.
+
+    A cell whose parity differs holds at least one.  The larger bitmap is folded to the size of the other.
+    """
+    if len(a) < len(b):
+        a, b = b, a
+    x, size = int.from_bytes(a), 8 * len(a)
+    while size > 8 * len(b):
+        size //= 2
+        x = x >> size ^ x & (1 << size) - 1
+    return (x ^ int.from_bytes(b)).bit_count()
 
 
 def overlap(a: np.ndarray, b: np.ndarray) -> int:
@@ -90,6 +98,13 @@ def first_tokens(tokens: np.ndarray, frequency: np.ndarray, percent: int) -> np.
     return np.sort(np.partition(rank, keep - 1)[:keep] if keep < len(rank) else rank)
 
 
+def leaders(tokens: np.ndarray, percent: int) -> list[np.ndarray]:
+    """For each further order, the sorted hashes of the tokens of which every similar set holds one."""
+    keep = len(tokens) - -(-percent * len(tokens) // 100) + 1
+    hashed = [(tokens ^ tokens >> np.uint64(29)) * MIX[2 + k] for k in range(ORDERS)]
+    return [np.sort(np.partition(h, keep - 1)[:keep] if keep < len(h) else h) for h in hashed]
+
+
 def similar_sets(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two sets are at least ``percent`` similar."""
     both = overlap(a, b)
@@ -116,7 +131,7 @@ def _classes(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, np.nda
                 firsts.append(None)
                 if key is not None and key not in seen:
                     seen.add(key)
-                    firsts[-1] = marks(tokens)
+                    firsts[-1] = parities(tokens)
                     at = tokens & np.uint64(SKETCH_CELLS - 1)
                     cells[at] += cells[at] < 255
                 sizes.append(len(tokens))
@@ -188,16 +203,17 @@ def _reachable(a: str, size_a: str, b: str, size_b: str, percent: int) -> str:
 
 
 def _likely(pairs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
-    """The (a, b) of ``pairs`` that share the first token in enough of the random orders."""
-    least, marked = 0.6 * ORDERS * percent / 100, firsts.select("class", "marks")
+    """The (a, b) of ``pairs`` whose parities do not show that they differ too much."""
+    marked = firsts.select("class", "marks", "n_shingles")
 
     def run(batches):
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, ORDERS) for c in ("ma", "mb"))
-            yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(1) >= least))
+            columns = (batch.column(c).to_pylist() for c in ("ma", "mb", "na", "nb"))
+            keep = [(100 + percent) * least_difference(a, b) <= (100 - percent) * (n + m) for a, b, n, m in zip(*columns)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return written(pairs.join(marked.toDF("a", "ma"), "a").join(marked.toDF("b", "mb"), "b")
-                   .select("a", "b", "ma", "mb").mapInArrow(run, "a long, b long"), "likely-pairs")
+    return written(pairs.join(marked.toDF("a", "ma", "na"), "a").join(marked.toDF("b", "mb", "nb"), "b")
+                   .select("a", "b", "ma", "mb", "na", "nb").mapInArrow(run, "a long, b long"), "likely-pairs")
 
 
 def _texts(docs: DataFrame, text: str, classes: DataFrame) -> DataFrame:
@@ -246,15 +262,17 @@ def _verified(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, text: str, p
                 if size > KNOWN_TOKENS:
                     known.clear()
                     size = 0
-                known[key] = shingles(value)
-                size += len(known[key])
+                tokens = shingles(value)
+                known[key] = tokens, leaders(tokens, percent)
+                size += 2 * len(tokens)
             return known[key]
 
         def run(batches):
             for batch in batches:
                 keep = []
                 for a, b, x, y in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "text_a", "text_b"))):
-                    keep.append(similar_sets(sets(a, x), sets(b, y), percent))
+                    (left, heads), (right, others) = sets(a, x), sets(b, y)
+                    keep.append(all(map(overlap, heads, others)) and similar_sets(left, right, percent))
                 yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
         return run
 
@@ -272,7 +290,8 @@ def groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent:
     """
     members, frequency = _classes(docs, doc_id, text)
     tokens = _shared_tokens(docs, text, frequency, percent)
-    firsts = members.where("marks is not null").groupBy("class").agg(F.min("marks").alias("marks"), F.min("copy").alias("copy"))
+    firsts = members.where("marks is not null").groupBy("class").agg(
+        F.min("marks").alias("marks"), F.min("copy").alias("copy"), F.min("n_shingles").alias("n_shingles"))
     stars = (tokens.where("class <> head.class").where(_reachable("place", "n", "head.place", "-head.size", percent))
              .select(F.col("head.class").alias("a"), F.col("class").alias("b")))
     stars = written(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "first-pairs")
@@ -284,11 +303,16 @@ def groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent:
     # Two classes with the same token before this one met there already.
     left = written(grouped.join(still_open.select("token"), "token")
                    .withColumn("before", F.expr("lag(token) over (partition by class order by token)")), "open-tokens")
-    x, y = left.alias("x"), left.alias("y")
-    rest = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.class") < F.col("y.class"))
+    # The smaller set of a pair reaches sizes up to a limit, which is below its own if it has many rarer tokens.
+    limit = (F.lit((100 + percent) / percent) * (F.col("n") - F.col("place")) - F.col("n")) * (1 + 1e-9)
+    band, last = F.floor(F.log("n") / np.log(BAND)), F.floor(F.log(limit) / np.log(BAND))
+    x = left.where(limit >= F.col("n")).withColumn("band", F.explode(F.sequence(band, last))).alias("x")
+    y = left.withColumn("band", band).alias("y")
+    rest = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.band") == F.col("y.band"))
+                   & (F.struct("x.n", "x.class") < F.struct("y.n", "y.class"))
                    & (F.col("x.component") != F.col("y.component")) & F.expr("not coalesce(x.before = y.before, false)")
                    & F.expr(_reachable("x.place", "x.n", "y.place", "y.n", percent)))
-            .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct())
+            .select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct())
     rest = rest.join(stars, ["a", "b"], "left_anti")
     more = _verified(_likely(rest, firsts, percent), firsts, docs, text, percent)
     if not more.isEmpty():

@@ -270,14 +270,31 @@ def test_groups_of_near_copies_match_all_pairs(spark, rng):
     assert {r.doc_id for r in similar.one_of_each(docs).collect()} == set(group)
 
 
-def test_random_orders_are_independent():
-    # With factors k * c, a hash that is small along with its product by c comes first in every order.
-    golden, unmix = 0x9E3779B9, pow(int(similar.MIX[1]), -1, 1 << 64)
-    small = next(e for e in range(1, 1 << 22) if e * golden % (1 << 32) < 1 << 22)
-    extra = ((small << 32) * unmix) % (1 << 64)
-    shared = np.random.RandomState(1).randint(0, 1 << 63, 3, np.int64).astype(np.uint64)
-    a, b = (np.frombuffer(similar.marks(x), np.uint8) for x in (shared, np.append(shared, np.uint64(extra))))
-    assert (a == b).mean() > 0.6
+def test_filters_lose_no_similar_pair():
+    random_sets = np.random.RandomState(1)
+    for size in [1, 2, 3, 4, 5, 7, 8, 9, 20, 64, 65, 300, 3000] * 12:
+        a = np.unique(random_sets.randint(0, 1 << 62, size).astype(np.uint64))
+        dropped = random_sets.randint(0, size // 4 + 1)
+        added = random_sets.randint(0, 1 << 62, random_sets.randint(0, size // 4 + 1)).astype(np.uint64)
+        b = np.unique(np.append(a[dropped:], added))
+        differ = len(a) + len(b) - 2 * similar.overlap(a, b)
+        assert similar.least_difference(similar.parities(a), similar.parities(b)) <= differ
+        if similar.similar_sets(a, b, 75):
+            assert all(map(similar.overlap, similar.leaders(a, 75), similar.leaders(b, 75)))
+    a, b = (np.unique(random_sets.randint(0, 1 << 62, 400).astype(np.uint64)) for _ in range(2))
+    assert 7 * similar.least_difference(similar.parities(a), similar.parities(b)) > 800
+
+
+def test_texts_around_one_common_passage(spark, rng):
+    common = prose(rng, 60)
+    def around(i, n):
+        return " ".join([f"w{i}x{k}" for k in range(n)] + [common])
+    # Made-up pages of one template: with 8 own words two of them are similar, with 20 they are not.
+    texts = [around(i, 20) for i in range(300)] + [around(i, 8) for i in range(300, 330)]
+    got = similar.groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    sets = [set(zip(*[t.lower().split()[k:] for k in range(5)])) for t in texts]
+    assert 100 * len(sets[300] & sets[301]) >= 75 * len(sets[300] | sets[301]) and 100 * len(sets[0] & sets[300]) < 75 * len(sets[0] | sets[300])
+    assert {r.doc_id: r.component_id for r in got} == {i: min(i, 300) for i in range(330)}
 
 
 def test_packed_pieces_restore_every_text(spark, odd):
