@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pytest
 
@@ -87,3 +88,31 @@ def test_across_equals_top_terms_of_joined_text(spark, data_root):
                 for r in tf.tfidf(joined, ["shelf"], (), k=500).collect()}
     direct = {(r["shelf"], r["term"]): (r["score"], r["rank"]) for r in scoring.tfidf_across_groups(spark, tables).collect()}
     _close(direct, via_text)
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_whole_corpus_scores_match_brute_force(spark, data_root, name):
+    tables = f"{data_root}/{name}"
+    docs = {(d["shelf"], d["pos"]): brute.terms(d["text"]) for d in brute.documents(tables)}
+    counts = {key: Counter(ts) for key, ts in docs.items()}
+    df = Counter(t for c in counts.values() for t in c)
+
+    def rows(query, *columns):
+        return {tuple(r[c] for c in columns): r for r in query(spark, tables).collect()}
+
+    frequencies = rows(scoring.term_frequency, "shelf", "pos", "term")
+    assert {k: (r.n, r.n_terms) for k, r in frequencies.items()} == {
+        (*key, t): (n, len(docs[key])) for key, c in counts.items() for t, n in c.items()}
+    assert all(math.isclose(r.tf, r.n / r.n_terms) for r in frequencies.values())
+    assert {k[0]: r.df for k, r in rows(scoring.doc_frequency, "term").items()} == df
+    idf = {t: math.log(len(docs) / (1 + n)) for t, n in df.items()}
+    got = rows(scoring.idf, "term")
+    assert {k[0]: (r.df, r.n_docs) for k, r in got.items()} == {t: (n, len(docs)) for t, n in df.items()}
+    assert all(math.isclose(r.idf, idf[t], abs_tol=1e-12) for (t,), r in got.items())
+    weights = rows(scoring.tfidf_weights, "shelf", "pos", "term")
+    assert weights.keys() == frequencies.keys()
+    assert all(math.isclose(r.score, frequencies[k].tf * idf[k[2]], abs_tol=1e-12) for k, r in weights.items())
+    best = {(*key, rank): (t, s) for key, v in brute.tfidf(docs).items() for t, s, rank in v}
+    top = rows(scoring.tfidf_top_terms, "shelf", "pos", "rank")
+    assert top.keys() == best.keys()
+    assert all(math.isclose(r.score, best[k][1], abs_tol=1e-12) for k, r in top.items())
