@@ -46,6 +46,25 @@ class Vocabulary:
 
     def merge(self, part: bytes) -> list[int]:
         """Merge neighbours, lowest rank first and the leftmost of equal ones, until none is left."""
+        return self._merge_short(part) if len(part) <= LEAF else self._merge_long(part)
+
+    def _merge_short(self, part: bytes) -> list[int]:
+        """Looks at all neighbours for each merge, which is fastest while there are few."""
+        rank, none = self.ranks.get, 1 << 62
+        pieces = [part[i:i + 1] for i in range(len(part))]
+        pairs = [rank(part[i:i + 2], none) for i in range(len(part) - 1)]
+        while pairs and (least := min(pairs)) < none:
+            i = pairs.index(least)
+            pieces[i:i + 2] = [pieces[i] + pieces[i + 1]]
+            del pairs[i]
+            if i < len(pairs):
+                pairs[i] = rank(pieces[i] + pieces[i + 1], none)
+            if i:
+                pairs[i - 1] = rank(pieces[i - 1] + pieces[i], none)
+        return [self.ranks[p] for p in pieces]
+
+    def _merge_long(self, part: bytes) -> list[int]:
+        """Keeps the neighbours in a queue by rank and place."""
         pieces: list[bytes | None] = [part[i:i + 1] for i in range(len(part))]
         after, before = list(range(1, len(part) + 1)), list(range(-1, len(part)))
         queue = [(self.ranks[pair], i, pair) for i in range(len(part) - 1) if (pair := part[i:i + 2]) in self.ranks]
