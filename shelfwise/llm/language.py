@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from shelfwise.llm.texts import annotate, labelled_sample, sampled_texts, share
+from shelfwise.llm.texts import annotate, labelled_sample, sampled_texts, share, written
 
 SLOTS = 1 << 14
 LONGEST_GRAM = 4
@@ -110,7 +110,7 @@ def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str
             return [[None if p is None else np.packbits(p).tobytes() for p in found]]
         return packed
 
-    got = annotate(sample, text, make, "bits binary").where("bits is not null").orderBy(doc_id).collect()
+    got = written(annotate(sample, text, make, "bits binary").where("bits is not null"), "presence").orderBy(doc_id).collect()
     rows = np.array([np.unpackbits(np.frombuffer(r.bits, np.uint8)) for r in got], np.uint8).reshape(-1, SLOTS)
     return fit(rows, [r[lang] for r in got], landmarks)
 

@@ -68,15 +68,19 @@ def annotate(rows: DataFrame, text: str, make: Callable[[], Callable[[list], lis
 def labelled_sample(labels: DataFrame, doc_id: str, label: str, per_class: int) -> DataFrame:
     """At most ``per_class`` documents of every label, chosen by a hash of the id.
 
-    Returns (doc_id, label).  Only ids and labels are shuffled, and each task
-    keeps no more than ``per_class`` rows of a label before the shuffle, so a
-    label that most rows carry is no burden.  A repeated id counts once, with
-    its smallest label; null ids and labels are left out.
+    Returns (doc_id, label).  The rows of each label are counted first, and a
+    bound on the hash then leaves little more than ``per_class`` of them to rank,
+    however many there are.  (That it leaves fewer has a chance below 1e-12.)  A
+    repeated id counts once, with its smallest label; null ids and labels are left out.
     """
     one = (labels.select(doc_id, label).where(F.col(doc_id).isNotNull() & F.col(label).isNotNull())
            .groupBy(doc_id).agg(F.min(label).alias(label)))
+    share_kept = (per_class + 8 * per_class ** 0.5 + 50) / F.count("*")
+    sizes = one.groupBy(label).agg(share_kept.alias("_share"))  # one row per label
+    place = F.xxhash64(doc_id) / F.lit(2.0 ** 64) + 0.5
     order = Window.partitionBy(label).orderBy(F.xxhash64(doc_id), doc_id)
-    return one.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_class).drop("_rank")
+    return (one.join(F.broadcast(sizes), label).where(place <= F.col("_share")).select(doc_id, label)
+            .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_class).drop("_rank"))
 
 
 def sampled_texts(docs: DataFrame, sample: DataFrame, doc_id: str, text: str) -> DataFrame:

@@ -8,13 +8,15 @@ so the model is a short list of (slot, weight) that is cheap to broadcast.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfwise.llm.texts import annotate, labelled_sample, sampled_texts, share
+from shelfwise.llm.texts import annotate, labelled_sample, sampled_texts, share, written
 
 SLOTS = 1 << 20
 WORD = re.compile(r"\w+")
@@ -51,13 +53,15 @@ class ToxicityModel:
         return score
 
 
-def fit(rows: list[np.ndarray], labels: list[int], passes: int = 4, alpha: float = 1.0, beta: float = 1.0,
-        l1: float = 8.0, l2: float = 1.0) -> ToxicityModel:
-    """Run FTRL-proximal over rows of distinct slots; the last coordinate is an unpenalised bias.
+def fit(rows: Callable[[int], Iterable[tuple[np.ndarray, int]]], counts: dict[int, int], passes: int = 4,
+        alpha: float = 1.0, beta: float = 1.0, l1: float = 8.0, l2: float = 1.0) -> ToxicityModel:
+    """Run FTRL-proximal over (distinct slots, label) rows; the last coordinate is an unpenalised bias.
 
-    Both labels weigh the same in total, whatever their numbers.
+    ``rows(k)`` gives the rows of pass ``k`` one after another, so they never need
+    to be in memory together.  ``counts`` has the number of rows with each
+    label; both labels weigh the same in total.
     """
-    balance = [len(labels) / (2 * max(1, labels.count(y))) for y in (0, 1)]
+    balance = {y: sum(counts.values()) / (2 * n) for y, n in counts.items()}
     z, n = np.zeros(SLOTS + 1), np.zeros(SLOTS + 1)
     penalty = np.full(SLOTS + 1, l1)
     penalty[SLOTS] = 0.0
@@ -66,12 +70,11 @@ def fit(rows: list[np.ndarray], labels: list[int], passes: int = 4, alpha: float
         return np.where(np.abs(z[at]) <= penalty[at], 0.0,
                         (np.sign(z[at]) * penalty[at] - z[at]) / ((beta + np.sqrt(n[at])) / alpha + l2))
 
-    rng = np.random.default_rng(7)
-    for _ in range(passes):
-        for i in rng.permutation(len(rows)):
-            at = np.append(rows[i], SLOTS)
+    for k in range(passes):
+        for found, label in rows(k):
+            at = np.append(found, SLOTS)
             w = weights(at)
-            g = (1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - labels[i]) * balance[labels[i]]
+            g = (1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label) * balance[label]
             z[at] += g - (np.sqrt(n[at] + g * g) - np.sqrt(n[at])) / alpha * w
             n[at] += g * g
     w = weights(np.arange(SLOTS + 1))
@@ -83,12 +86,19 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
           per_class: int = 4000) -> ToxicityModel:
     """Fit on at most ``per_class`` labelled documents of either class.
 
-    The driver gets their distinct feature slots, never texts.
+    Their distinct feature slots are written once.  Each pass streams them
+    through the driver in an order of its own, one partition at a time, so long
+    texts take no more memory there than short ones.
     """
     sample = sampled_texts(docs, labelled_sample(labels, doc_id, label, per_class), doc_id, text)
-    got = (annotate(sample, text, lambda: lambda texts: [[np.unique(slots(t)).tobytes() for t in texts]],
-                    "at binary").orderBy(doc_id).collect())
-    return fit([np.frombuffer(r["at"], np.uint32) for r in got], [int(r[label]) for r in got])
+    found = written(annotate(sample.select(doc_id, F.col(label).cast("int").alias("label"), text), text,
+                             lambda: lambda texts: [[np.unique(slots(t)).tobytes() for t in texts]], "at binary"), "features")
+
+    def rows(k: int) -> Iterable[tuple[np.ndarray, int]]:
+        for row in found.orderBy(F.xxhash64(doc_id, F.lit(k)), "at").select("at", "label").toLocalIterator():
+            yield np.frombuffer(row["at"], np.uint32), row["label"]
+
+    return fit(rows, {row["label"]: row["count"] for row in found.groupBy("label").count().collect()})
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
