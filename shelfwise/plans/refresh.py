@@ -91,13 +91,21 @@ def refresh_book_vectors(spark: SparkSession, docs: DataFrame, store_dir: str,
     Shelves whose fingerprint changed (or that appeared or disappeared) are
     recomputed from ``docs``; the buckets holding them are rewritten with the
     other shelves' saved rows; every other bucket is left where it is.
+
+    ``docs`` is written to the shared work folder first.  So its plan runs once, and
+    fingerprints and vectors describe the same documents even if the tables
+    change meanwhile.
     """
+    loaded = fresh_dir(spark, "refresh-documents")
+    docs.write.parquet(loaded)
+    docs = spark.read.schema(docs.schema).parquet(loaded)
     previous = last_commit(spark, store_dir)
     if previous is not None:
         n_buckets = previous["n_buckets"]
     version = 0 if previous is None else previous["version"] + 1
     path = f"{store_dir}/versions/{version}-{uuid.uuid4().hex[:12]}"
-    current = shelf_fingerprints(docs)
+    shelf_fingerprints(docs).write.parquet(f"{path}/fingerprints")
+    current = spark.read.parquet(f"{path}/fingerprints")
     old_buckets: dict[int, str] = {} if previous is None else dict(previous["buckets"])
     if previous is None:
         changed = current.select("shelf")
@@ -118,7 +126,6 @@ def refresh_book_vectors(spark: SparkSession, docs: DataFrame, store_dir: str,
         else:
             rows = recomputed
         rows.withColumn("bucket", shelf_bucket(n_buckets)).write.partitionBy("bucket").parquet(f"{path}/vectors")
-    current.write.parquet(f"{path}/fingerprints")
     buckets = dict(old_buckets)
     for b in touched:
         buckets[b] = f"{path}/vectors/bucket={b}"

@@ -5,7 +5,9 @@ counts belong to the UTC hour of searched_at.  Each micro-batch appends its
 distinct (hour, scope, search, session, blank) keys to a table and then
 counts anew the windows that it touched, from all keys stored for them.  So
 a row counts however late it arrives, retries count once, and no state grows
-in memory.  The latest count of a window is the current one.
+in memory.  Keys are stored by day, and a batch reads only the days it touches,
+so its cost does not grow with the age of the stream.  The latest count of a
+window is the current one.
 """
 
 from __future__ import annotations
@@ -25,12 +27,12 @@ from shelfwise.streaming.batch_table import (
 
 ALL_SHELVES = "*"
 WINDOW = ["window_start", "scope"]
-KEYS_SCHEMA = "window_start timestamp, scope string, search_id bigint, session_id bigint, is_blank boolean"
+KEYS_SCHEMA = "window_start timestamp, scope string, search_id bigint, session_id bigint, is_blank boolean, day int"
 COUNTS_SCHEMA = "window_start timestamp, scope string, searches bigint, sessions bigint, blank bigint"
 
 
 def search_keys(log: DataFrame) -> DataFrame:
-    """The distinct keys that hourly counts are made of."""
+    """The distinct keys that hourly counts are made of, with their day since 1970."""
     hour = F.floor(F.unix_seconds("searched_at") / 3600) * 3600
     return log.select(
         F.timestamp_seconds(hour).alias("window_start"),
@@ -38,6 +40,7 @@ def search_keys(log: DataFrame) -> DataFrame:
         "search_id",
         "session_id",
         (F.col("query").isNull() | F.col("query").rlike(r"(?U)^\s*\z")).alias("is_blank"),
+        F.floor(hour / 86400).cast("int").alias("day"),
     ).distinct()
 
 
@@ -55,8 +58,10 @@ def run_search_volume(spark: SparkSession, source_dir: str, table_dir: str, chec
     """Process every file now in ``source_dir``, updating the windows it reaches, then stop (resumable)."""
     def update(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        write_batch(search_keys(batch), f"{table_dir}/keys", batch_id)
+        write_batch(search_keys(batch), f"{table_dir}/keys", batch_id, ["day"])
         keys = read_batches(session, f"{table_dir}/keys", KEYS_SCHEMA, batch_id)
+        days = keys.where(F.col("batch_id") == batch_id).select("day").distinct().collect()  # as many as there are days
+        keys = keys.where(F.col("day").isin([d.day for d in days]))
         touched = keys.where(F.col("batch_id") == batch_id).select(*WINDOW).distinct()
         write_batch(hourly_counts(keys.join(touched, WINDOW, "left_semi")), f"{table_dir}/counts", batch_id)
 
@@ -71,11 +76,14 @@ def volume_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, table_dir: str) -> None:
-    """Fold every committed batch of counts into a snapshot so later reads skip old updates."""
+    """Fold every committed batch of counts and keys into snapshots, so later reads skip old updates and repeats."""
     folder = f"{table_dir}/counts"
     upto = last_committed_batch(spark, folder)
     if upto is not None:
         write_snapshot(latest_per_key(read_batches(spark, folder, COUNTS_SCHEMA, upto), WINDOW), folder, upto)
+        # A batch commits its keys before its counts, so all keys up to this batch are there.
+        keys = f"{table_dir}/keys"
+        write_snapshot(read_batches(spark, keys, KEYS_SCHEMA, upto).drop("batch_id").distinct(), keys, upto, ["day"])
 
 
 def search_volume_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -91,6 +91,7 @@ def test_search_volume_stream_counts_late_rows(spark, data_root, tmp_path):
     source, out, ckpt = str(tmp_path / "src"), str(tmp_path / "volume"), str(tmp_path / "ckpt")
     _stage(paths, source, 2)
     search_volume.run_search_volume(spark, source, out, ckpt, max_files_per_batch=1)
+    search_volume.compact(spark, out)  # later batches count from the snapshot of keys
     _stage(paths, source, 4)
     search_volume.run_search_volume(spark, source, out, ckpt, max_files_per_batch=1)
     got = {(r["window_start"], r["scope"]): (r["searches"], r["sessions"], r["blank"])
