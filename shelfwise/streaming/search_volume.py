@@ -44,6 +44,11 @@ def search_keys(log: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def by_day(keys: DataFrame) -> DataFrame:
+    """Bring the keys of a day together, so that it gets few files; a day with very many is split."""
+    return keys.hint("rebalance", F.col("day"))
+
+
 def hourly_counts(keys: DataFrame) -> DataFrame:
     """Searches, sessions and blank searches per (window_start, scope)."""
     return keys.groupBy(*WINDOW).agg(
@@ -58,7 +63,7 @@ def run_search_volume(spark: SparkSession, source_dir: str, table_dir: str, chec
     """Process every file now in ``source_dir``, updating the windows it reaches, then stop (resumable)."""
     def update(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        write_batch(search_keys(batch), f"{table_dir}/keys", batch_id, ["day"])
+        write_batch(by_day(search_keys(batch)), f"{table_dir}/keys", batch_id, ["day"])
         keys = read_batches(session, f"{table_dir}/keys", KEYS_SCHEMA, batch_id)
         days = keys.where(F.col("batch_id") == batch_id).select("day").distinct().collect()  # as many as there are days
         keys = keys.where(F.col("day").isin([d.day for d in days]))
@@ -83,7 +88,8 @@ def compact(spark: SparkSession, table_dir: str) -> None:
         write_snapshot(latest_per_key(read_batches(spark, folder, COUNTS_SCHEMA, upto), WINDOW), folder, upto)
         # A batch commits its keys before its counts, so all keys up to this batch are there.
         keys = f"{table_dir}/keys"
-        write_snapshot(read_batches(spark, keys, KEYS_SCHEMA, upto).drop("batch_id").distinct(), keys, upto, ["day"])
+        stored = read_batches(spark, keys, KEYS_SCHEMA, upto).drop("batch_id").distinct()
+        write_snapshot(by_day(stored), keys, upto, ["day"])
 
 
 def search_volume_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
