@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +30,23 @@ def test_vectors_round_trip(spark, data_root, scratch):
         scoring.tfidf_across_groups(spark, tables), ["shelf", "term", "score", "rank"])
 
 
+def test_stored_vectors_are_scored_without_moving_shelf_urls(spark):
+    docs = spark.createDataFrame([
+        ("https://library.example.org/wiki/A", 0, 1, "lantern harbour lantern"),
+        ("https://library.example.org/wiki/A", 0, 1, "lantern harbour lantern"),
+        ("https://library.example.org/wiki/A", 1, 2, "harbour voyage"),
+        ("https://library.example.org/wiki/A", 2, 3, None),
+        ("https://library.example.org/wiki/B", 0, 1, "voyage"),
+        (None, 0, 4, "voyage lantern"),
+    ], "shelf string, pos int, book_id bigint, text string")
+    vectors = jobs.stored_book_vectors(docs)
+    assert _rows(vectors, VEC) == _rows(scoring.book_vectors(docs), VEC)
+    assert vectors.columns == VEC
+    keys = re.findall(r"hashpartitioning\((.*?)\)", vectors._jdf.queryExecution().executedPlan().toString())
+    # Long columns end in L in a plan; a shelf without it is the URL.
+    assert keys and not [k for k in keys if re.search(r"\bshelf#\d+\b", k)]
+
+
 @pytest.mark.parametrize("mode", ["pack", "partition", "skew_full"])
 def test_placement_never_changes_scores(spark, data_root, scratch, mode):
     tables = f"{data_root}/sf0.01"
