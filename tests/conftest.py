@@ -8,6 +8,7 @@ TEST_DATA_DIR environment variable.
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 import pytest
@@ -39,6 +40,11 @@ def scratch(tmp_path) -> str:
     return str(tmp_path)
 
 
+@pytest.fixture(scope="module")
+def rng():
+    return random.Random(3)
+
+
 def as_dicts(df, *, sort_by=None):
     rows = [r.asDict(recursive=True) for r in df.collect()]
     if sort_by:
